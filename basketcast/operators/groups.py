@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketcast.functions.columns import named, sorted_median
+from basketcast.session import shuffle_partitions
 from basketcast.sources.scratch import materialize
 
 GROUP_LIMIT_SETTING = "spark.basketcast.maxGroupRows"
@@ -32,8 +33,11 @@ class WholeGroups:
         self.key = key
 
     def gather(self, rows: DataFrame) -> DataFrame:
-        """Lay the rows out for the work that follows."""
-        return rows.repartition(self.key)
+        """Lay the rows out for the work that follows.
+
+        That work is heavy for the size of its input, so the partition count is fixed: Spark would merge by bytes.
+        """
+        return rows.repartition(shuffle_partitions(rows.sparkSession), self.key)
 
     def median(self, column: str) -> Column:
         """An aggregate for the exact median of the non-null values."""
@@ -126,14 +130,16 @@ def group_limit(spark: SparkSession) -> int:
 
 
 def by_group(
-    rows: DataFrame, key: str, build: Callable[[DataFrame, Groups], DataFrame], members: DataFrame | None = None
+    rows: DataFrame, key: str, build: Callable[[DataFrame, Groups], DataFrame], weights: DataFrame | None = None
 ) -> DataFrame:
     """Apply `build` to the ordinary groups of `rows` and to the oversized ones, and unite the results.
 
-    A group's size is the number of rows with its non-null `key` in `members`, by default `rows` itself.
+    A group's size is its number of rows or, where `build` joins more to them, its summed `weight`
+    in `weights`. The `key` is never null.
     """
-    sizes = (rows if members is None else members).groupBy(key).count()
-    oversized = sizes.where(f"count > {group_limit(rows.sparkSession)}").select(key)
+    weights = rows.withColumn("weight", F.lit(1)) if weights is None else weights
+    sizes = weights.groupBy(key).agg(*named(size="sum(weight)"))
+    oversized = sizes.where(f"size > {group_limit(rows.sparkSession)}").select(key)
     if oversized.isEmpty():
         return build(rows, WholeGroups(key))
     oversized = materialize(oversized)
@@ -156,7 +162,7 @@ def _sorted_slices(rows: DataFrame, by: Sequence[str], order: Ordering) -> DataF
     Both numberings depend on how Spark happens to lay the rows out. They are stored, so that a
     recomputed task cannot see other ones.
     """
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = shuffle_partitions(rows.sparkSession)
     rows = materialize(rows.withColumn("_tie", F.monotonically_increasing_id()))
     return materialize(rows.repartitionByRange(slices, *by, *order, "_tie").withColumn("_slice", F.spark_partition_id()))
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketcast.functions.columns import named
@@ -10,7 +10,6 @@ from basketcast.operators.groups import Groups, by_group, splittable
 
 PAIR = ["user_id", "product_id"]
 LINE = ["order_id", "product_id"]
-TARGET_SETS = ("train", "test")
 CATEGORY_LEVELS = ("aisle", "department")
 ORDER_FEATURES = ["order_number", "order_dow", "order_hour_of_day", "days_since_prior_order"]
 
@@ -20,9 +19,13 @@ def by_eval_set(rows: DataFrame, *eval_sets: str) -> DataFrame:
     return rows.where(F.col("eval_set").isin(*eval_sets))
 
 
+def is_target() -> Column:
+    """True for the orders whose contents are to be predicted."""
+    return F.expr("eval_set IN ('train', 'test')")
+
+
 def target_orders(orders: DataFrame) -> DataFrame:
-    """The orders whose contents are to be predicted."""
-    return by_eval_set(orders, *TARGET_SETS)
+    return orders.where(is_target())
 
 
 def order_features(orders: DataFrame) -> DataFrame:
@@ -73,7 +76,8 @@ def purchase_history(orders: DataFrame, lines: DataFrame, products: DataFrame) -
 
 def per_user(orders: DataFrame, lines: DataFrame, build: Callable[[DataFrame, Groups], DataFrame]) -> DataFrame:
     """`by_group` over the orders of each user, where a user's size counts their lines as well."""
-    return by_group(orders, "user_id", build, members=orders.join(lines.select("order_id"), "order_id", "left"))
+    sizes = orders.join(order_sizes(lines), "order_id", "left").selectExpr("user_id", "nvl(order_size, 1) AS weight")
+    return by_group(orders, "user_id", build, sizes)
 
 
 def sized_purchases(orders: DataFrame, lines: DataFrame, groups: Groups) -> DataFrame:
@@ -84,7 +88,7 @@ def sized_purchases(orders: DataFrame, lines: DataFrame, groups: Groups) -> Data
 def with_elapsed_days(orders: DataFrame, groups: Groups) -> DataFrame:
     """Add `cum_days`, the sum of the user's gaps up to this order number. A missing gap counts as 0."""
     gap = "coalesce(days_since_prior_order, 0D)"
-    return groups.running_total(orders, ["user_id"], "order_number", gap, "cum_days")
+    return groups.running_total(groups.gather(orders), ["user_id"], "order_number", gap, "cum_days")
 
 
 def order_timeline(orders: DataFrame) -> DataFrame:

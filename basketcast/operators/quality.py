@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from basketcast.functions.columns import named
 from basketcast.functions.probabilities import is_probability
 from basketcast.operators.groups import Groups, by_group
-from basketcast.operators.history import LINE, PAIR, TARGET_SETS, per_user, purchases
+from basketcast.operators.history import LINE, PAIR, is_target, per_user, purchases
 
 LINE_FAULTS = ["unknown_order", "wrong_set", "unknown_product", "shared_position", "position_gap"]
 
@@ -16,7 +16,7 @@ def faulty_order_series(orders: DataFrame) -> DataFrame:
     per_number = orders.groupBy("user_id", "order_number").agg(
         *named(
             orders="count(*)",
-            targets=F.count_if(F.col("eval_set").isin(*TARGET_SETS)),
+            targets=F.count_if(is_target()),
             gaps="count_if((order_number = 1) = (days_since_prior_order IS NOT NULL))",
         )
     )

@@ -14,6 +14,11 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM is slow to compile fused loops over feature tables this wide, and long runs reuse many of them.
+    "spark.sql.codegen.maxFields": "30",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording where each column was written costs more than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The streams keep state for as long as they run, so it has to be able to live on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -27,6 +32,10 @@ def build_session(name: str = "basketcast", settings: Mapping[str, str] | None =
     return SparkSession.builder.appName(name).config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent actions at once, so that one fills the cores another leaves idle.
 
