@@ -39,7 +39,8 @@ def hour_distance(first: str, second: str) -> Column:
 
 def sorted_median(values: str) -> Column:
     """The median of a sorted array: the mean of its middle values, or null if it is empty."""
-    return F.expr(f"(double(get({values}, int((size({values}) - 1) / 2))) + get({values}, int(size({values}) / 2))) / 2")
+    lower, upper = f"int((size({values}) - 1) / 2)", f"int(size({values}) / 2)"
+    return F.expr(f"(double(get({values}, {lower})) + get({values}, {upper})) / 2")
 
 
 def basket_text(product_ids: str, with_none: str) -> Column:

@@ -64,9 +64,13 @@ def fit_recalibration(scored: DataFrame) -> Recalibration:
 
 
 def fit_blend_weight(scored: DataFrame, first: str, second: str) -> BlendWeight:
-    """The w in [0, 1] for which `w * first + (1 - w) * second` has the lowest log loss; 0.5 if it makes no difference."""
-    given_to_outcome = (F.when(F.col("label") == 1, clipped(name)).otherwise(1 - clipped(name)) for name in (first, second))
-    rows = materialize(scored.dropna(subset=[first, second]).select(*given_to_outcome).toDF("a", "b"))
+    """The w in [0, 1] that gives `w * first + (1 - w) * second` the lowest log loss, or 0.5 if all are equal."""
+
+    def chance_of_outcome(model: str) -> Column:
+        return F.when(F.col("label") == 1, clipped(model)).otherwise(1 - clipped(model))
+
+    both = scored.dropna(subset=[first, second])
+    rows = materialize(both.select(chance_of_outcome(first).alias("a"), chance_of_outcome(second).alias("b")))
     n_scores = rows.count()
     if not n_scores:
         return BlendWeight(0, None, None, None)

@@ -21,6 +21,9 @@ from basketcast.sources.scratch import materialize
 GROUP_LIMIT_SETTING = "spark.basketcast.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 100_000
 
+# Up to this many oversized groups are told apart by a filter, and more by a join.
+_MAX_LISTED_KEYS = 1000
+
 Ordering = Sequence[str | Column]
 
 
@@ -140,11 +143,15 @@ def by_group(
     weights = rows.withColumn("weight", F.lit(1)) if weights is None else weights
     sizes = weights.groupBy(key).agg(*named(size="sum(weight)"))
     oversized = sizes.where(f"size > {group_limit(rows.sparkSession)}").select(key)
-    if oversized.isEmpty():
+    listed = [row[key] for row in oversized.limit(_MAX_LISTED_KEYS + 1).collect()]
+    if not listed:
         return build(rows, WholeGroups(key))
-    oversized = materialize(oversized)
-    ordinary = build(rows.join(oversized, key, "left_anti"), WholeGroups(key))
-    return ordinary.unionByName(build(rows.join(oversized, key, "left_semi"), SplitGroups()))
+    if len(listed) <= _MAX_LISTED_KEYS:
+        ordinary, large = rows.where(~F.col(key).isin(listed)), rows.where(F.col(key).isin(listed))
+    else:
+        oversized = materialize(oversized)
+        ordinary, large = rows.join(oversized, key, "left_anti"), rows.join(oversized, key, "left_semi")
+    return build(ordinary, WholeGroups(key)).unionByName(build(large, SplitGroups()))
 
 
 def splittable(summary: DataFrame) -> DataFrame:
@@ -164,7 +171,8 @@ def _sorted_slices(rows: DataFrame, by: Sequence[str], order: Ordering) -> DataF
     """
     slices = shuffle_partitions(rows.sparkSession)
     rows = materialize(rows.withColumn("_tie", F.monotonically_increasing_id()))
-    return materialize(rows.repartitionByRange(slices, *by, *order, "_tie").withColumn("_slice", F.spark_partition_id()))
+    ranges = rows.repartitionByRange(slices, *by, *order, "_tie")
+    return materialize(ranges.withColumn("_slice", F.spark_partition_id()))
 
 
 def _attach(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:

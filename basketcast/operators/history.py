@@ -93,7 +93,8 @@ def with_elapsed_days(orders: DataFrame, groups: Groups) -> DataFrame:
 
 def order_timeline(orders: DataFrame) -> DataFrame:
     """The whole order table `with_elapsed_days`."""
-    return by_group(orders, "user_id", with_elapsed_days).select("order_id", "user_id", "eval_set", "order_number", "cum_days")
+    timeline = by_group(orders, "user_id", with_elapsed_days)
+    return timeline.select("order_id", "user_id", "eval_set", "order_number", "cum_days")
 
 
 def cumulative_days(orders: DataFrame) -> DataFrame:

@@ -94,7 +94,8 @@ def _intervals_from_lists(rows: DataFrame, timeline: DataFrame, aggregates: Sequ
 
 def _intervals_from_rows(rows: DataFrame, timeline: DataFrame, groups: Groups) -> DataFrame:
     """For oversized users: keep one row per point. No list is built unless the caller selects `periods`."""
-    targets = rows.select(*PAIR).distinct().join(target_orders(timeline).select("user_id", *_POINT).distinct(), "user_id")
+    target_points = target_orders(timeline).select("user_id", *_POINT).distinct()
+    targets = rows.select(*PAIR).distinct().join(target_points, "user_id")
     points = _with_days(rows.select(*PAIR, *_POINT).unionByName(targets).distinct(), groups)
     return (
         groups.row_number(points, PAIR, [F.desc("order_number")], "recency")

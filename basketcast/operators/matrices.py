@@ -89,7 +89,9 @@ def assemble(rows: DataFrame, tables: Iterable[tuple[DataFrame, str | list[str]]
     return reduce(lambda matrix, table: matrix.join(*table, "left"), tables, rows)
 
 
-def feature_matrix_a(orders: DataFrame, prior_lines: DataFrame, train_lines: DataFrame, products: DataFrame) -> DataFrame:
+def feature_matrix_a(
+    orders: DataFrame, prior_lines: DataFrame, train_lines: DataFrame, products: DataFrame
+) -> DataFrame:
     """Every labelled pair with its user's `cohort` and the 82 `FEATURES_A`. A missing feature drops no row."""
     pairs, per_product = run_together(
         orders.sparkSession,
@@ -149,7 +151,8 @@ def dense_rows(matrix_b: DataFrame) -> DataFrame:
 def unpack_dense_rows(rows: DataFrame) -> DataFrame:
     """`dense_rows` with a column per feature again."""
     names = rows.schema["features"].metadata["names"]
-    return rows.selectExpr("*", *(f"features[{place}] AS `{name}`" for place, name in enumerate(names))).drop("features")
+    columns = (f"features[{place}] AS `{name}`" for place, name in enumerate(names))
+    return rows.selectExpr("*", *columns).drop("features")
 
 
 def check_rows(matrix: DataFrame, candidates: DataFrame, products: DataFrame) -> DataFrame:

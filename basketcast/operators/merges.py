@@ -22,8 +22,7 @@ _PAIR_STATISTICS = {
 
 def fingerprint(rows: DataFrame) -> str:
     """A name for a batch that depends only on its rows, not on their order or on the files they came in."""
-    digest = "xxhash64(to_json(struct(*)))"
-    count, total = rows.selectExpr("count(*)", f"nvl(sum(CAST({digest} AS DECIMAL(28))), 0)").collect()[0]
+    count, total = rows.selectExpr("count(*)", "nvl(sum(CAST(xxhash64(*) AS DECIMAL(28))), 0)").collect()[0]
     return f"{count}x{int(total) % 2**64:016x}"
 
 
@@ -64,7 +63,7 @@ def merge_pair_stats(table: KeyedTable, orders: DataFrame, lines: DataFrame, bat
     """
     batch = batch or fingerprint(lines)
     own = {name: sql for name, (sql, _) in _PAIR_STATISTICS.items()}
-    rows = purchases(orders, lines).groupBy(*PAIR).agg(*named(**own)).withColumn("first_batch", F.lit(None).cast("string"))
+    rows = purchases(orders, lines).groupBy(*PAIR).agg(*named(**own, first_batch="string(NULL)"))
     applied = table.batches()
     if applied and batch not in applied:
         rows = materialize(rows)
@@ -78,7 +77,9 @@ def merge_pair_stats(table: KeyedTable, orders: DataFrame, lines: DataFrame, bat
 def pair_outcomes(stored: DataFrame, batch: str) -> DataFrame:
     """The stored pair statistics, each marked by what the newest batch, `batch`, did to it."""
     outcome = (
-        F.when(F.col("first_batch") == batch, "inserted").when(F.col("last_batch") == batch, "updated").otherwise("unchanged")
+        F.when(F.col("first_batch") == batch, "inserted")
+        .when(F.col("last_batch") == batch, "updated")
+        .otherwise("unchanged")
     )
     return stored.select(
         *PAIR, *_PAIR_STATISTICS, *named(up_mean_cart_position="position_sum / up_orders", outcome=outcome)

@@ -97,13 +97,9 @@ def category_report(
     names = aisles.selectExpr("'aisle' AS level", "aisle_id AS category_id", "aisle AS category_name").union(
         departments.selectExpr("'department'", "department_id", "department")
     )
-    return (
-        sales.join(buyers, category, "left")
-        .join(names, category, "left")
-        .fillna(0, ["n_buyers"])
-        .select(
-            *category, "category_name", "n_lines", "n_reorders", "reorder_rate", "n_products", "n_buyers", "top_product_id"
-        )
+    report = sales.join(buyers, category, "left").fillna(0, ["n_buyers"]).join(names, category, "left")
+    return report.select(
+        *category, "category_name", "n_lines", "n_reorders", "reorder_rate", "n_products", "n_buyers", "top_product_id"
     )
 
 

@@ -50,18 +50,20 @@ def of_labelled_orders(rows: DataFrame, train_lines: DataFrame, labelled: bool =
     return rows.join(known, "order_id", "left_semi" if labelled else "left_anti")
 
 
-def labelled_side_by_side(models: Mapping[str, DataFrame], train_lines: DataFrame) -> DataFrame:
-    """For each key of a labelled order: its `label`, and each model's usable prediction under the model's name."""
+def with_label(models: Mapping[str, DataFrame], train_lines: DataFrame) -> DataFrame:
+    """For every key that is scored or bought: its `label`, and each model's usable prediction under its name.
+
+    The label means something only for the rows `of_labelled_orders`.
+    """
     usable = {name: usable_rows(scores) for name, scores in models.items()}
     bought = train_lines.select(*LINE, *named(prediction="1D"))
-    rows = _side_by_side({**usable, "label": bought}).withColumn("label", F.expr("int(label IS NOT NULL)"))
-    return of_labelled_orders(rows, train_lines)
+    return _side_by_side({**usable, "label": bought}).withColumn("label", F.expr("int(label IS NOT NULL)"))
 
 
 def labelled_scores(models: Mapping[str, DataFrame], train_lines: DataFrame) -> DataFrame:
     """The usable scores of the labelled orders, with `model` and `label`."""
     entries = ", ".join(f"struct('{name}' AS model, {name} AS prediction)" for name in models)
-    rows = labelled_side_by_side(models, train_lines)
+    rows = of_labelled_orders(with_label(models, train_lines), train_lines)
     return rows.selectExpr(*LINE, "label", f"inline(array({entries}))").where("prediction IS NOT NULL")
 
 

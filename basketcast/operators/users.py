@@ -4,7 +4,6 @@ Feature set A describes a user by all their orders, the target included. Set B l
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from basketcast.functions.columns import named
 from basketcast.operators.groups import Groups
@@ -57,7 +56,7 @@ def user_features(orders: DataFrame, lines: DataFrame, products: DataFrame) -> D
     """The `USER_FEATURES` of every user with a purchase: ordering rhythm, basket size and breadth."""
     rhythm = orders.groupBy("user_id").agg(*named(**_RHYTHM))
     breadth = with_catalog(pair_counts(orders, lines), products).groupBy("user_id").agg(*named(**_BREADTH))
-    return rhythm.join(breadth, "user_id").withColumn("user_average_basket", F.expr("user_total_items / user_nb_orders"))
+    return rhythm.join(breadth, "user_id").select("*", *named(user_average_basket="user_total_items / user_nb_orders"))
 
 
 def past_order_stats(orders: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from basketcast.functions.columns import named
@@ -38,7 +38,8 @@ def neighbour_loss(pairs: DataFrame, vectors: DataFrame, tile_side: int = _TILE_
     vectors = usable_vectors(vectors)
     pairs, n_vectors = run_together(spark, lambda: materialize(pairs), vectors.count)
     centers = vectors.toDF("center_id", "center").join(pairs.select("center_id").distinct(), "center_id")
-    centers = materialize(centers.join(_log_normalizers(centers, vectors, math.ceil(n_vectors / tile_side)), "center_id"))
+    blocks = max(math.ceil(n_vectors / tile_side), 1)
+    centers = materialize(centers.join(_log_normalizers(centers, vectors, blocks), "center_id"))
     inner_product = " + ".join(f"double(center[{place}]) * context[{place}]" for place in range(DIMENSIONS))
     rated = "sum(IF(pair_loss IS NULL, 0, n_pairs))"
     return (
@@ -61,14 +62,17 @@ def _log_normalizers(centers: DataFrame, vectors: DataFrame, blocks: int) -> Dat
     This is a matrix product, done in tiles: both sides are hashed into blocks, and a task multiplies
     one block by another and keeps one number per centre. No pair of products ever becomes a row.
     """
-    blocks = max(blocks, 1)
-    every_block = f"explode(sequence(0L, {blocks - 1}L))"
-    tile = ["center_block", "vector_block"]
-    left = centers.selectExpr("*", f"pmod(xxhash64(center_id), {blocks}) AS center_block", f"{every_block} AS vector_block")
-    right = vectors.selectExpr("*", f"pmod(xxhash64(product_id), {blocks}) AS vector_block", f"{every_block} AS center_block")
+
+    def tiled(side: DataFrame, key: str, own_block: str, other_block: str) -> GroupedData:
+        return side.selectExpr(
+            "*",
+            f"pmod(xxhash64({key}), {blocks}) AS {own_block}",
+            f"explode(sequence(0L, {blocks - 1}L)) AS {other_block}",
+        ).groupBy("center_block", "vector_block")
+
     return (
-        left.groupBy(*tile)
-        .cogroup(right.groupBy(*tile))
+        tiled(centers, "center_id", "center_block", "vector_block")
+        .cogroup(tiled(vectors, "product_id", "vector_block", "center_block"))
         .applyInArrow(tile_log_sums, "center_id long, log_sum double")
         .withColumn("peak", F.expr("max(log_sum) OVER (PARTITION BY center_id)"))
         .groupBy("center_id")

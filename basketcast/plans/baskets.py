@@ -1,7 +1,6 @@
 """From delivered scores to predicted baskets. A job that stores `baskets` writes headed CSV: `order_id,products`."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from basketcast.models import corrections
 from basketcast.operators import f1_baskets, scores, threshold_baskets
@@ -83,9 +82,9 @@ def tuned_threshold_baskets(spark: SparkSession, input_dir: str, output_dir: str
     inputs, output = Inputs(spark, input_dir), Workspace(spark, output_dir)
     tuned = threshold_baskets.tune_threshold(scores.labelled_scores({"main": inputs.main_scores}, inputs.train_lines))
     output.report("threshold", **tuned._asdict())
-    unlabelled = scores.of_labelled_orders(scores.usable_rows(inputs.main_scores), inputs.train_lines, labelled=False)
-    baskets = threshold_baskets.threshold_baskets(unlabelled, tuned.threshold)
-    return save_baskets(output, baskets.select("order_id", F.lit(tuned.threshold).alias("threshold"), "n_products", "products"))
+    baskets = threshold_baskets.threshold_baskets(scores.usable_rows(inputs.main_scores), tuned.threshold)
+    unlabelled = scores.of_labelled_orders(baskets, inputs.train_lines, labelled=False)
+    return save_baskets(output, unlabelled.select("order_id", "threshold", "n_products", "products"))
 
 
 def order_rate_baskets(

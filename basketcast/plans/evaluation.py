@@ -7,7 +7,7 @@ from basketcast.models import corrections
 from basketcast.operators import metrics, threshold_baskets
 from basketcast.operators.f1_baskets import optimal_baskets
 from basketcast.operators.history import with_catalog
-from basketcast.operators.scores import labelled_scores, labelled_side_by_side
+from basketcast.operators.scores import labelled_scores, of_labelled_orders, with_label
 from basketcast.sources.inputs import Inputs
 from basketcast.sources.scratch import materialize, small_table
 
@@ -22,7 +22,8 @@ def threshold_sweep(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def mean_order_f1(spark: SparkSession, input_dir: str) -> DataFrame:
     """Measure the main model's F1 order by order, and average it, at each of fifty thresholds."""
-    return threshold_baskets.mean_order_f1(_main_scores(Inputs(spark, input_dir)))
+    inputs = Inputs(spark, input_dir)
+    return threshold_baskets.mean_order_f1(inputs.main_scores, inputs.train_lines)
 
 
 def best_f_beta_thresholds(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -67,8 +68,9 @@ def score_calibration(spark: SparkSession, input_dir: str, bins: int = 10) -> Da
 def fit_blend_weight(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the weight of the main model that gives the blend of both its lowest log loss."""
     inputs = Inputs(spark, input_dir)
-    fitted = corrections.fit_blend_weight(labelled_side_by_side(inputs.models, inputs.train_lines), "main", "second")
-    return small_table(spark, [fitted._asdict()], "n_scores long, main_weight double, log_loss double, even_log_loss double")
+    scored = of_labelled_orders(with_label(inputs.models, inputs.train_lines), inputs.train_lines)
+    schema = "n_scores long, main_weight double, log_loss double, even_log_loss double"
+    return small_table(spark, [corrections.fit_blend_weight(scored, "main", "second")._asdict()], schema)
 
 
 def decision_rule_comparison(spark: SparkSession, input_dir: str) -> DataFrame:

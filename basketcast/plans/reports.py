@@ -15,7 +15,9 @@ def candidate_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
 def category_reorder_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Report the sales, reorder rate, buyers and best seller of every aisle and department."""
     inputs = Inputs(spark, input_dir)
-    return products.category_report(inputs.orders, inputs.prior_lines, inputs.products, inputs.aisles, inputs.departments)
+    return products.category_report(
+        inputs.orders, inputs.prior_lines, inputs.products, inputs.aisles, inputs.departments
+    )
 
 
 def approx_buyer_counts(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -6,5 +6,6 @@ FROM (
     QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY with_none DESC, k) = 1
 )
 JOIN (
-    SELECT order_id, list(CAST(product_id AS VARCHAR) ORDER BY prediction DESC, product_id) AS ids FROM scores GROUP BY order_id
+    SELECT order_id, list(CAST(product_id AS VARCHAR) ORDER BY prediction DESC, product_id) AS ids FROM scores
+    GROUP BY order_id
 ) USING (order_id)

@@ -7,12 +7,14 @@ WITH RECURSIVE ranked AS MATERIALIZED (
 ), head(order_id, k, chances) AS (
     SELECT DISTINCT order_id, CAST(0 AS BIGINT), [CAST(1 AS DOUBLE)] FROM ranked
     UNION ALL
-    SELECT r.order_id, r.k, [c[1] * (1 - p) + c[2] * p FOR c IN list_zip(list_append(chances, 0), list_prepend(0, chances))]
+    SELECT r.order_id, r.k, [c[1] * (1 - p) + c[2] * p
+           FOR c IN list_zip(list_append(chances, 0), list_prepend(0, chances))]
     FROM head h JOIN ranked r ON r.order_id = h.order_id AND r.k = h.k + 1
 ), tail(order_id, k, chances) AS (
     SELECT order_id, max(k), [CAST(1 AS DOUBLE)] FROM ranked GROUP BY order_id
     UNION ALL
-    SELECT r.order_id, r.k - 1, [c[1] * (1 - p) + c[2] * p FOR c IN list_zip(list_append(chances, 0), list_prepend(0, chances))]
+    SELECT r.order_id, r.k - 1,
+           [c[1] * (1 - p) + c[2] * p FOR c IN list_zip(list_append(chances, 0), list_prepend(0, chances))]
     FROM tail t JOIN ranked r ON r.order_id = t.order_id AND r.k = t.k
 )
 SELECT order_id, CAST(k AS INT) AS k, sum(px * py * 2 * x / greatest(k + x + y, 1)) AS alone,

@@ -5,6 +5,7 @@ WITH scores AS ({_scores}), follow_ups AS (
     SELECT order_id, coalesce(share, p_none) AS p_none
     FROM ({_none_chances})
     LEFT JOIN basket_orders USING (order_id)
-    LEFT JOIN (SELECT user_id, avg(CAST(nothing_reordered AS INT)) AS share FROM follow_ups GROUP BY user_id) USING (user_id)
+    LEFT JOIN (SELECT user_id, avg(CAST(nothing_reordered AS INT)) AS share FROM follow_ups GROUP BY user_id)
+        USING (user_id)
 )
 FROM ({_best_baskets}) JOIN none_chances USING (order_id)

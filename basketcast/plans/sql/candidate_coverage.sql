@@ -2,7 +2,8 @@ WITH per_order AS (
     SELECT order_number, bought, coalesce(offers, 0) AS offers, coalesce(hits, 0) AS hits
     FROM basket_orders
     JOIN (SELECT order_id, count(DISTINCT product_id) AS bought FROM train_lines GROUP BY order_id) USING (order_id)
-    LEFT JOIN (SELECT order_id, count(*) AS offers, sum(label) AS hits FROM ({labelled_candidates}) GROUP BY order_id) USING (order_id)
+    LEFT JOIN (SELECT order_id, count(*) AS offers, sum(label) AS hits FROM ({labelled_candidates}) GROUP BY order_id)
+        USING (order_id)
     WHERE eval_set = 'train'
 )
 SELECT order_number, count(*) AS n_orders, CAST(sum(offers) AS BIGINT) AS n_candidates,

@@ -11,6 +11,7 @@ WITH entries AS (
     GROUP BY order_id
 )
 SELECT order_id, CAST(count(*) AS INT) AS n_kept, best_k, expected_f1,
-       string_agg(coalesce(CAST(product_id AS VARCHAR), 'None'), ' ' ORDER BY place) FILTER (place <= best_k) AS products
+       string_agg(coalesce(CAST(product_id AS VARCHAR), 'None'), ' ' ORDER BY place)
+           FILTER (place <= best_k) AS products
 FROM scores JOIN best USING (order_id)
 GROUP BY order_id, best_k, expected_f1

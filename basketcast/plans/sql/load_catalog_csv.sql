@@ -7,7 +7,8 @@ WITH split AS (
       AND regexp_full_match(line || ',', '(("([^"]|"")*"|[^",]*),)+')
 ), bound AS (
     SELECT r.file_name, r.line_no,
-           [r.fields[list_position(h.fields, name)] FOR name IN ['product_id', 'aisle_id', 'department_id', 'product_name']
+           [r.fields[list_position(h.fields, name)]
+               FOR name IN ['product_id', 'aisle_id', 'department_id', 'product_name']
             IF len([other FOR other IN h.fields IF other = name]) = 1] AS v
     FROM split r JOIN split h ON h.file_name = r.file_name AND h.line_no = 1
     WHERE r.line_no > 1 AND len(r.fields) = len(h.fields)

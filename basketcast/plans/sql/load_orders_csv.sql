@@ -1,7 +1,8 @@
 WITH bound AS (
     SELECT file_name, line_no,
            [fields[list_position(names, name)] FOR name IN
-               ['order_id', 'user_id', 'eval_set', 'order_number', 'order_dow', 'order_hour_of_day', 'days_since_prior_order']
+               ['order_id', 'user_id', 'eval_set', 'order_number', 'order_dow', 'order_hour_of_day',
+               'days_since_prior_order']
             IF len([other FOR other IN names IF other = name]) = 1] AS v
     FROM ({_records})
     WHERE starts_with(file_name, 'orders/')

@@ -6,7 +6,8 @@ WITH counted AS (
                AS lost_no_category,
            count(*) FILTER (copies IS NULL AND aisle_id IS NOT NULL AND department_id IS NOT NULL) AS lost_other
     FROM ({_candidates}) c
-    LEFT JOIN (SELECT order_id, product_id, count(*) AS copies FROM ({feature_matrix_b}) GROUP BY ALL) USING (order_id, product_id)
+    LEFT JOIN (SELECT order_id, product_id, count(*) AS copies FROM ({feature_matrix_b}) GROUP BY ALL)
+        USING (order_id, product_id)
     LEFT JOIN products p ON p.product_id = c.product_id
     GROUP BY eval_set
 )

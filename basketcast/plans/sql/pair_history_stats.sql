@@ -18,4 +18,5 @@ SELECT pairs.*, (reordered_sum + 1) / up_orders AS user_product_reordered_ratio,
        m - up_last_order AS up_orders_since_last_order,
        m / nullif(m - up_first_order + 1, 0) AS up_order_rate_since_first_order
 FROM pairs
-LEFT JOIN (SELECT user_id, max(order_number) AS m FROM basket_orders WHERE eval_set = 'prior' GROUP BY user_id) USING (user_id)
+LEFT JOIN (SELECT user_id, max(order_number) AS m FROM basket_orders WHERE eval_set = 'prior' GROUP BY user_id)
+    USING (user_id)

@@ -16,7 +16,11 @@ from basketcast.streaming.live_table import arrivals
 
 
 def stream_line_deliveries(
-    spark: SparkSession, landing_dir: str, output_dir: str, interval: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    output_dir: str,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Land order-line CSV files, storing each distinct good line once and quarantining bad records."""
     text = arrivals(spark, "value string", files_per_batch).text(f"{landing_dir}/line_files", recursiveFileLookup=True)
@@ -38,7 +42,11 @@ def stream_product_stats(
 
 
 def stream_user_profile(
-    spark: SparkSession, landing_dir: str, output_dir: str, interval: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    output_dir: str,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep each user's ordering rhythm and latest order current as orders land."""
     orders = arrivals(spark, schemas.ORDERS, files_per_batch).parquet(f"{landing_dir}/orders")
@@ -60,7 +68,11 @@ def stream_pair_state(
 
 
 def stream_basket_assembly(
-    spark: SparkSession, landing_dir: str, output_dir: str, interval: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    output_dir: str,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Put baskets together from orders and lines that land separately, in any sequence."""
     orders = arrivals(spark, schemas.ORDERS, files_per_batch).parquet(f"{landing_dir}/orders")
@@ -69,7 +81,11 @@ def stream_basket_assembly(
 
 
 def stream_expected_f1_baskets(
-    spark: SparkSession, landing_dir: str, output_dir: str, interval: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    output_dir: str,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep each order's basket of greatest expected F1 current as its scores land."""
     scores = arrivals(spark, schemas.SCORES, files_per_batch).parquet(f"{landing_dir}/scores")

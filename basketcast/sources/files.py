@@ -1,5 +1,7 @@
 """The few file operations that jobs need, on whichever Hadoop file system a path names."""
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -33,14 +35,20 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed, with all it holds, when the Spark application ends."""
+def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
+    """Create a new folder that is removed when the Spark application ends; the returned function removes it sooner."""
     system, location = _locate(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
     system.mkdirs(location)
     system.deleteOnExit(location)
 
+    def remove() -> None:
+        system.cancelDeleteOnExit(location)
+        system.delete(location, True)
+
+    return remove
+
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small new UTF-8 file."""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketcast.sources import files
+from basketcast.sources.scratch import materialize
 from basketcast.sources.workspace import Workspace
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
@@ -37,8 +38,8 @@ class KeyedTable:
         versions, live = self._versions(), self._live_versions()
         number = int(versions[-1].split("-")[0]) + 1 if versions else 0
         kind = _CHANGES if 0 < len(live) < self.snapshot_every else _SNAPSHOT
-        if kind == _SNAPSHOT:
-            rows = self._newest([*map(self._store.load, live), rows])
+        if kind == _SNAPSHOT and live:
+            rows = self._newest([*map(self._store.load, live), materialize(rows)])
         self._store.save(f"{number:010d}-{kind}-{batch}", rows)
 
     def read(self) -> DataFrame:

@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 import pyarrow as pa
@@ -14,6 +16,8 @@ from basketcast.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_clean_up: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names; Spark's own checkpoints are pointed at it too.
@@ -45,11 +49,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = fresh_path(spark, "scratch")
-    files.make_temporary_folder(spark, folder)
+    remove = files.make_temporary_folder(spark, folder)
+    if clean_up := _clean_up.get():
+        clean_up.callback(remove)
     rows.write.parquet(f"{folder}/rows")
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove what this thread materializes in the block when the block ends. Streams need this, as they never end."""
+    with ExitStack() as clean_up:
+        clean_up.callback(_clean_up.reset, _clean_up.set(clean_up))
+        yield
+
+
 def small_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
     """A DataFrame of a few computed figures. Going through Arrow spares its readers a Python worker."""
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(schema))))

@@ -19,7 +19,14 @@ def assemble_baskets(orders: DataFrame, lines: DataFrame, output: Workspace, int
     parts = lines.unionByName(orders.select("order_id", "user_id", "order_number"), allowMissingColumns=True)
     baskets = (
         parts.groupBy("order_id")
-        .agg(*named(user_id="max(user_id)", order_number="max(order_number)"), cart_list(), *named(n_reordered="sum(reordered)"))
+        .agg(
+            *named(
+                user_id="max(user_id)",
+                order_number="max(order_number)",
+                products=cart_list(),
+                n_reordered="sum(reordered)",
+            )
+        )
         .where("user_id IS NOT NULL AND n_reordered IS NOT NULL")
     )
     return upsert_changes(baskets, output, "baskets", ["order_id"], interval)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from basketcast.sources.deliveries import DeliveryFormat, number_lines, parse_delivery, text_lines
+from basketcast.sources.scratch import short_lived_scratch
 from basketcast.sources.workspace import Workspace
 from basketcast.streaming.live_table import LiveTable, append_rows, arrivals, resumable
 
@@ -15,9 +16,10 @@ def land_deliveries(text: DataFrame, kind: DeliveryFormat, output: Workspace, in
     """
 
     def sort_records(lines: DataFrame, number: int) -> None:
-        delivery = parse_delivery(number_lines(lines), kind)
-        tables = {f"accepted/batch={number}": delivery.good, f"quarantine/batch={number}": delivery.bad}
-        output.save_all(**{name: rows for name, rows in tables.items() if not output.has(name)})
+        with short_lived_scratch():
+            delivery = parse_delivery(number_lines(lines), kind)
+            tables = {f"accepted/batch={number}": delivery.good, f"quarantine/batch={number}": delivery.bad}
+            output.save_all(**{name: rows for name, rows in tables.items() if not output.has(name)})
 
     sorting = resumable(text_lines(text), output, "accepted", interval).foreachBatch(sort_records).start()
     if interval is None:

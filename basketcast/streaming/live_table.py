@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from pyspark.sql.types import StructType
 
 from basketcast.sources.keyed_table import KeyedTable
+from basketcast.sources.scratch import short_lived_scratch
 from basketcast.sources.workspace import Workspace
 
 
@@ -75,7 +76,8 @@ def upsert_changes(
         if batch in table.batches():
             # The stream stopped between storing this batch and recording that it had. Its state still has to advance.
             changed.write.format("noop").mode("append").save()
-        else:
+            return
+        with short_lived_scratch():
             table.upsert(finish(changed, batch), batch)
 
     def read() -> DataFrame:

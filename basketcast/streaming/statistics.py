@@ -14,7 +14,9 @@ from basketcast.streaming.live_table import LiveTable, append_rows, upsert_chang
 ORDERS_PER_SPAN = 256
 
 
-def maintain_product_stats(lines: DataFrame, products: DataFrame, output: Workspace, interval: str | None = None) -> LiveTable:
+def maintain_product_stats(
+    lines: DataFrame, products: DataFrame, output: Workspace, interval: str | None = None
+) -> LiveTable:
     """Keep `product_stats`: each product's sales, reorder rate and mean cart position over a stream of lines."""
     statistics = {
         "prod_orders": "count(*)",

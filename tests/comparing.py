@@ -26,13 +26,13 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
     assert _types(actual) == _types(expected)
     assert actual.num_rows == expected.num_rows
-    exact = [field.name for field in actual.schema if not (pa.types.is_floating(field.type) or pa.types.is_nested(field.type))]
+    exact = (name for name, kind in _types(actual).items() if kind in ("bool", "int32", "int64", "string"))
     order = [(name, "ascending") for name in exact]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name, kind in _types(actual).items():
         tolerance = 1e-6 if "float" in kind else 1e-9
         for place, (ours, theirs) in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
-            assert _close(ours, theirs, tolerance), f"{name}: {ours} != {theirs} in {actual.slice(place, 1).to_pylist()}"
+            assert _close(ours, theirs, tolerance), f"{name} differs in {actual.slice(place, 1).to_pylist()}"
 
 
 def by_key(rows: DataFrame, *key: str) -> dict:

@@ -136,16 +136,14 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
     )
     vectors = [(product, [draw.uniform(-1, 1) for _ in range(32)]) for product in range(1, 15)]
     broken_vectors = [None, [], [0.5] * 31, [0.5] * 33, [None] * 32, [math.nan] * 32, [math.inf] + [0.0] * 31]
+    catalog_values = ([" pad ", None, 'a "b", c'], [1, 2, 3, 9, None], [1, 2, 9, None])
     return {
         "basket_orders": orders,
         "prior_lines": _with_copies(draw, _odd_lines(draw, past)),
         "train_lines": _with_copies(draw, _odd_lines(draw, labelled)),
         "main_scores": _with_copies(draw, _odd_scores(draw, targets)),
         "second_scores": _with_copies(draw, _odd_scores(draw, targets[3:])),
-        "products": [
-            (product, draw.choice([" pad ", None, 'a "b", c']), draw.choice([1, 2, 3, 9, None]), draw.choice([1, 2, 9, None]))
-            for product in [*range(1, 21), 40, 41]
-        ],
+        "products": [(product, *map(draw.choice, catalog_values)) for product in [*range(1, 21), 40, 41]],
         "aisles": [(1, "fruit"), (2, "fruit"), (3, None), (4, "empty")],
         "departments": [(1, "fresh"), (2, None)],
         "product_vectors": vectors + list(enumerate(broken_vectors, start=15)),

@@ -76,7 +76,8 @@ def test_a_resent_order_is_unchanged_even_with_a_null_gap(spark, tmp_path):
     resent = {"orders/1.csv": [",".join(schemas.ORDERS.names), "105,1,prior,1,0,23,", "101,1,prior,2,0,8,"]}
     folder = write_tables(tmp_path, **HAND_SIZED, csv_rows=csv_rows(resent))
     merged = by_key(ingest.merge_order_deliveries(spark, folder), "order_id")
-    assert (merged[105].outcome, merged[101].outcome, merged[101].days_since_prior_order) == ("unchanged", "updated", None)
+    assert merged[105].outcome == "unchanged"
+    assert (merged[101].outcome, merged[101].days_since_prior_order) == ("updated", None)
 
 
 @pytest.mark.parametrize("job", [ingest.merge_order_deliveries, ingest.merge_pair_stats])
@@ -87,7 +88,8 @@ def test_merging_again_changes_nothing(spark, odd_dir, output, job):
 
 def test_a_later_batch_needs_no_old_lines(spark, hand_dir, tmp_path, output):
     ingest.merge_pair_stats(spark, hand_dir, output.root)
-    later = write_tables(tmp_path / "later", basket_orders=[(110, 1, "train", 6, 0, 9, 2.0)], train_lines=[(110, 10, 4, 1)])
+    order = (110, 1, "train", 6, 0, 9, 2.0)
+    later = write_tables(tmp_path / "later", basket_orders=[order], train_lines=[(110, 10, 4, 1)])
     merged = by_key(ingest.merge_pair_stats(spark, later, output.root), *PAIR)
     assert merged[1, 10][2:] == (6, 5, 1, 6, 2.0, "updated")
     assert merged[1, 30].outcome == "unchanged"

@@ -79,11 +79,13 @@ def test_curve_of_two_products(spark):
 @pytest.mark.parametrize("limit", [100, 1])
 def test_chosen_baskets(spark, configure, limit):
     configure({GROUP_LIMIT_SETTING: limit})
-    orders = [[0.2, 0.3], [0.3, 0.2], [0.6, 0.9], [0.5], [1.0, 0.0], [0.0, 0.0], [0.7, None, 0.7, math.nan, 2.0], [None]]
+    orders = [[0.2, 0.3], [0.3, 0.2], [0.6, 0.9], [0.5], [1.0, 0.0], [0.0, 0.0]]
+    orders += [[0.7, None, 0.7, math.nan, 2.0], [None]]
     # With this chance of None, the empty basket ties exactly with the best product beside None.
     supplied = frame(spark, [(1, 0.57)], "order_id long, p_none double")
     chosen = by_key(f1_baskets.optimal_baskets(scores(spark, *orders), supplied), "order_id")
-    assert [chosen[order].products for order in sorted(chosen)] == ["None 2", "None", "2 1", "None 1", "1", "None", "1 3"]
+    texts = [chosen[order].products for order in sorted(chosen)]
+    assert texts == ["None 2", "None", "2 1", "None 1", "1", "None", "1 3"]
     assert [chosen[order].expected_f1 for order in range(6)] == pytest.approx([0.563333, 0.57, 0.82, 2 / 3, 1, 1])
 
 
@@ -97,7 +99,8 @@ def test_an_order_cut_into_blocks_gets_the_same_basket(spark, configure):
 
 def test_capped_rule_ranks_none_among_the_products(spark):
     chosen = by_key(f1_baskets.capped_baskets(scores(spark, [0.5], [0.005], [0.9, 0.8, 0.7]), limit=2), "order_id")
-    assert [(chosen[order].n_kept, chosen[order].products) for order in range(3)] == [(2, "1 None"), (1, "None"), (2, "1 2")]
+    assert [chosen[order].n_kept for order in range(3)] == [2, 1, 2]
+    assert [chosen[order].products for order in range(3)] == ["1 None", "None", "1 2"]
 
 
 def test_job_writes_baskets_and_counts_what_it_left_out(spark, tmp_path, output):

@@ -35,11 +35,13 @@ def test_split_groups_agree_with_whole_groups(rows, operation):
     assert_same_rows(apply(SplitGroups(), rows), apply(WholeGroups("key"), rows))
 
 
-def test_only_oversized_groups_are_split(rows, configure):
-    configure({GROUP_LIMIT_SETTING: 100})
-    routed = by_group(rows, "key", lambda part, groups: part.withColumn("whole", F.lit(groups.fits_one_task)))
-    assert routed.count() == 600
-    assert routed.where("whole = (key = 0)").isEmpty()
+@pytest.mark.parametrize("oversized", [0, 1, 1500])
+def test_only_oversized_groups_are_split(spark, configure, oversized):
+    configure({GROUP_LIMIT_SETTING: 1})
+    rows = spark.range(2000).union(spark.range(oversized))
+    routed = by_group(rows, "id", lambda part, groups: part.withColumn("whole", F.lit(groups.fits_one_task)))
+    assert routed.count() == 2000 + oversized
+    assert routed.where(f"whole = (id < {oversized})").isEmpty()
 
 
 @pytest.mark.parametrize(

@@ -29,7 +29,8 @@ def test_pair_features_shuffle_only_by_order_and_by_user(spark, small_dir, featu
 
 
 @pytest.mark.parametrize(
-    "job", ["feature_profile", "mean_order_f1", "best_f_beta_thresholds", "department_score_metrics", "context_pair_counts"]
+    "job",
+    ["feature_profile", "mean_order_f1", "best_f_beta_thresholds", "department_score_metrics", "context_pair_counts"],
 )
 def test_nothing_is_broadcast_regardless_of_size_or_sent_to_one_task(spark, small_dir, job):
     assert not re.search("Broadcast|Cartesian|SinglePartition|Python", final_plan(jobs()[job](spark, small_dir)))

@@ -130,8 +130,8 @@ def test_pair_state(spark, odd_dir, landing_dir, land, output, crash_after, span
     crash_after(job, "batch0")
     land("prior_lines", "lines", 0)
     state = by_key(job(), "user_id", "product_id")
-    lines = run_sql(odd_dir, expand("FROM prior_lines JOIN ({_timeline}) USING (order_id) ORDER BY order_number, order_id"))
-    for pair, rows in lines.to_pandas().groupby(["user_id", "product_id"]):
+    lines = run_sql(odd_dir, expand("FROM prior_lines JOIN ({_timeline}) USING (order_id)")).to_pandas()
+    for pair, rows in lines.sort_values(["order_number", "order_id"]).groupby(["user_id", "product_id"]):
         days = list(rows.drop_duplicates("order_number").cum_days)
         interval = days[-1] - days[-2] if len(days) > 1 else None
         numbers = rows.order_number
