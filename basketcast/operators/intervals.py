@@ -24,7 +24,7 @@ BOUGHT_BEFORE = {"bought_before": "any(eval_set = 'prior')"}
 _POINT = ["order_number", "cum_days"]
 
 # Estimated quantiles are off by at most one in this many ranks.
-_QUANTILE_ACCURACY = 1000
+_QUANTILE_ACCURACY = 400
 
 
 def purchase_interval_stats(timeline: DataFrame, lines: DataFrame) -> DataFrame:

@@ -73,9 +73,8 @@ SCALAR_FEATURES_B = [
 ]
 FEATURES_B = [*SCALAR_FEATURES_B, *VECTOR_FEATURES]
 
-# What stands in for an interval that a pair does not have, and for any other missing value in dense rows.
+# What stands in matrix B for an interval that a pair does not have.
 MISSING_INTERVAL = 9999.0
-MISSING_VALUE = -1.0
 
 _CATEGORIES = ["aisle_id", "department_id"]
 
@@ -141,20 +140,6 @@ def feature_matrix_b_from_stages(
     return _finish_b(rows, per_product)
 
 
-def dense_rows(matrix_b: DataFrame) -> DataFrame:
-    """Matrix B with its `FEATURES_B` packed into the float array `features`, whose metadata names them."""
-    values = ", ".join(f"nvl(float(`{name}`), float({MISSING_VALUE}))" for name in FEATURES_B)
-    features = F.expr(f"array({values})").alias("features", metadata={"names": FEATURES_B})
-    return matrix_b.select(*LINE, *_CATEGORIES, "eval_set", "label", features)
-
-
-def unpack_dense_rows(rows: DataFrame) -> DataFrame:
-    """`dense_rows` with a column per feature again."""
-    names = rows.schema["features"].metadata["names"]
-    columns = (f"features[{place}] AS `{name}`" for place, name in enumerate(names))
-    return rows.selectExpr("*", *columns).drop("features")
-
-
 def check_rows(matrix: DataFrame, candidates: DataFrame, products: DataFrame) -> DataFrame:
     """Per `eval_set`, whether matrix B has each candidate exactly once, and why any is lost."""
     key = ["eval_set", *LINE]

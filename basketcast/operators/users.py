@@ -19,11 +19,12 @@ _RHYTHM = {
     "user_average_hour_of_day": "avg(order_hour_of_day)",
     "user_std_hour_of_day": "stddev_samp(order_hour_of_day)",
 }
+# The sets hold at most one entry per category, and save the shuffle that distinct counts would need.
 _BREADTH = {
     "user_total_items": "sum(up_orders)",
     "user_total_distinct_items": "count(*)",
-    "user_nb_aisles": "count(DISTINCT aisle_id)",
-    "user_nb_department": "count(DISTINCT department_id)",
+    "user_nb_aisles": "bigint(size(collect_set(aisle_id)))",
+    "user_nb_department": "bigint(size(collect_set(department_id)))",
 }
 USER_FEATURES = [*_RHYTHM, *_BREADTH, "user_average_basket"]
 
@@ -33,6 +34,7 @@ CATEGORY_HABITS = {
     "mean_add_to_cart": "avg(add_to_cart_order)",
     "std_add_to_cart": "stddev_samp(add_to_cart_order)",
     "last_add_to_cart": "max_by(add_to_cart_order, struct(order_number, order_id, add_to_cart_order))",
+    "nb_orders": "count(DISTINCT order_id)",
 }
 
 # Aggregates over a user's `pair_counts`, and the ratios that follow from them and `past_order_stats`.
@@ -91,13 +93,13 @@ def user_category_products(orders: DataFrame, lines: DataFrame, products: DataFr
 
 
 def user_category_profile(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
-    """`CATEGORY_HABITS` and the distinct orders of each user in every aisle and department they shop in."""
+    """The `CATEGORY_HABITS` of each user in every aisle and department they shop in."""
 
     def build(orders: DataFrame, groups: Groups) -> DataFrame:
         return (
             by_level(groups.gather(with_catalog(purchases(orders, lines), products)))
             .groupBy("level", "user_id", "category_id")
-            .agg(*named(**CATEGORY_HABITS, nb_orders="count(DISTINCT order_id)"))
+            .agg(*named(**CATEGORY_HABITS))
             .fillna(0.0, ["std_add_to_cart"])
         )
 

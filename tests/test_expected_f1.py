@@ -90,7 +90,7 @@ def test_chosen_baskets(spark, configure, limit):
 
 
 def test_an_order_cut_into_blocks_gets_the_same_basket(spark, configure):
-    order = spark.range(12_000).selectExpr("1L AS order_id", "id AS product_id", "pow(id % 997 / 997, 3) AS prediction")
+    order = spark.range(30_000).selectExpr("1L AS order_id", "id AS product_id", "pow(id % 997 / 997, 3) AS prediction")
     whole = f1_baskets.optimal_baskets(order).toArrow()
     configure({GROUP_LIMIT_SETTING: 500})
     assert whole["best_k"][0].as_py() > 1000

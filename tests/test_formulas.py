@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketcast.functions.columns import pair_key, split_pair_key
-from basketcast.operators import matrices
+from basketcast.operators import dense, matrices
 from basketcast.operators.history import LINE, PAIR
 from basketcast.plans import features_a, features_b
 from basketcast.sources import schemas
@@ -102,9 +102,10 @@ def test_row_check_finds_lost_and_multiplied_rows(spark, hand_dir, matrix_b):
 
 
 def test_dense_rows_carry_their_feature_names(matrix_b, output):
-    stored = output.save("dense", matrices.dense_rows(matrix_b.withColumn("order_dow", F.lit(None))))
-    yogurt = by_key(matrices.unpack_dense_rows(stored), *LINE)[107, 11]
-    assert (yogurt.up_order_rate, yogurt.prev1, yogurt.order_dow, yogurt.emb_31) == (0.25, 9999, -1, 0)
+    output.save("dense", dense.pack(matrix_b.withColumn("order_dow", F.lit(None)), matrices.FEATURES_B))
+    yogurt = output.load("dense").where("order_id = 107 AND product_id = 11")
+    values = dense.select_features(yogurt, ["up_order_rate", "prev1", "order_dow", "emb_31"])
+    assert yogurt.select(values).first()[0] == [0.25, 9999, -1, 0]
 
 
 def test_pair_key_round_trip(spark):
