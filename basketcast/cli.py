@@ -63,6 +63,9 @@ def build_parser() -> argparse.ArgumentParser:
             _add_option(command, parameter)
         if not _stores_its_result(job):
             command.add_argument("--output-dir", help=f"store the result there, as the table {name}")
+        command.add_argument(
+            "--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="a Spark setting"
+        )
     return parser
 
 
@@ -80,7 +83,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("basketcast").setLevel(logging.INFO)
-    run(build_session(f"basketcast {options['job']}"), **options).show()
+    spark = build_session(f"basketcast {options['job']}", dict(options.pop("conf")))
+    run(spark, **options).show()
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text}")
+    return key, value
 
 
 def _stores_its_result(job: Job) -> bool:

@@ -3,10 +3,10 @@
 A window is the cheapest way to work within a user or an order, but it sends the whole group to one
 task. `by_group` therefore counts the groups first. Those within the size limit are handled by
 `WholeGroups`, in one shuffle. The rest, if there are any, are handled by `SplitGroups`, which gives
-the same answers from partial aggregates and sorted slices. Callers write their logic once, against
-the methods that both have.
+the same answers from partial aggregates and sorted slices. Callers write their logic once, against `Groups`.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
@@ -27,8 +27,42 @@ _MAX_LISTED_KEYS = 1000
 Ordering = Sequence[str | Column]
 
 
-class WholeGroups:
-    """Groups known to fit a task. After `gather`, work whose `by` includes the key needs no shuffle."""
+class Groups(ABC):
+    """A way to work within the groups of one key. Every `by` must include that key."""
+
+    fits_one_task: bool
+
+    @abstractmethod
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Lay the rows out for the work that follows."""
+
+    @abstractmethod
+    def median(self, column: str) -> Column:
+        """An aggregate for the exact median of the non-null values."""
+
+    @abstractmethod
+    def attach(self, rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+        """Left-join a table that has one row per group."""
+
+    @abstractmethod
+    def totals(self, rows: DataFrame, by: Sequence[str], **aggregates: str) -> DataFrame:
+        """Add SQL aggregates over all rows that are equal in `by`."""
+
+    @abstractmethod
+    def running_total(self, rows: DataFrame, by: Sequence[str], order: str, value: str, name: str) -> DataFrame:
+        """Add the sum of `value` over the rows with an equal or smaller `order`."""
+
+    @abstractmethod
+    def row_number(self, rows: DataFrame, by: Sequence[str], order: Ordering, name: str) -> DataFrame:
+        """Add each row's place in `order`, from 1."""
+
+    @abstractmethod
+    def previous(self, rows: DataFrame, by: Sequence[str], order: Ordering, column: str, name: str) -> DataFrame:
+        """Add the value of `column` in the row before, or null in the first row."""
+
+
+class WholeGroups(Groups):
+    """Groups that were counted and fit a task. After `gather`, nothing here shuffles the rows again."""
 
     fits_one_task = True
 
@@ -36,40 +70,31 @@ class WholeGroups:
         self.key = key
 
     def gather(self, rows: DataFrame) -> DataFrame:
-        """Lay the rows out for the work that follows.
-
-        That work is heavy for the size of its input, so the partition count is fixed: Spark would merge by bytes.
-        """
+        # The work that follows is heavy for its bytes, so Spark must not merge these partitions by their size.
         return rows.repartition(shuffle_partitions(rows.sparkSession), self.key)
 
     def median(self, column: str) -> Column:
-        """An aggregate for the exact median of the non-null values."""
         return sorted_median(f"sort_array(collect_list({column}))")
 
     def attach(self, rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
-        """Left-join a table that has one row per group."""
         return rows.join(summary, key, "left")
 
     def totals(self, rows: DataFrame, by: Sequence[str], **aggregates: str) -> DataFrame:
-        """Add SQL aggregates over all rows that are equal in `by`."""
         over = f"OVER (PARTITION BY {', '.join(by)})"
         return rows.select("*", *named(**{name: f"{sql} {over}" for name, sql in aggregates.items()}))
 
     def running_total(self, rows: DataFrame, by: Sequence[str], order: str, value: str, name: str) -> DataFrame:
-        """Add the sum of `value` over the rows with an equal or smaller `order`."""
         return rows.withColumn(name, F.expr(f"sum({value})").over(Window.partitionBy(*by).orderBy(order)))
 
     def row_number(self, rows: DataFrame, by: Sequence[str], order: Ordering, name: str) -> DataFrame:
-        """Add each row's place in `order`, from 1."""
         return rows.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("long"))
 
     def previous(self, rows: DataFrame, by: Sequence[str], order: Ordering, column: str, name: str) -> DataFrame:
-        """Add the value of `column` in the row before, or null in the first row."""
         return rows.withColumn(name, F.lag(column).over(Window.partitionBy(*by).orderBy(*order)))
 
 
-class SplitGroups:
-    """Groups of any size. The methods mean the same as those of `WholeGroups`."""
+class SplitGroups(Groups):
+    """Groups of any size. A window here covers one slice of a group, or one summary row per slice."""
 
     fits_one_task = False
 
@@ -124,9 +149,6 @@ class SplitGroups:
         )
 
 
-Groups = WholeGroups | SplitGroups
-
-
 def group_limit(spark: SparkSession) -> int:
     """The most rows that a group may have and still go to one task."""
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))

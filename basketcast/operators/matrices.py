@@ -97,8 +97,9 @@ def feature_matrix_a(
         lambda: pair_features(orders, prior_lines, products),
         lambda: materialize(product_features(orders, prior_lines, products)),
     )
-    pairs = assemble(pairs, [(splittable(user_features(orders, prior_lines, products)), "user_id")])
-    matrix = assemble(with_last_order_labels(pairs, orders, train_lines), [(per_product, "product_id")])
+    # Joins on the user come first, while the pairs are still partitioned by user.
+    pairs = pairs.join(splittable(user_features(orders, prior_lines, products)), "user_id", "left")
+    matrix = with_last_order_labels(pairs, orders, train_lines).join(per_product, "product_id", "left")
     return matrix.selectExpr(*LINE, "user_id", "user_product_id", "cohort", "label", *FEATURES_A)
 
 

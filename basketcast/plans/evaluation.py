@@ -9,7 +9,8 @@ from basketcast.operators.f1_baskets import optimal_baskets
 from basketcast.operators.history import with_catalog
 from basketcast.operators.scores import labelled_scores, of_labelled_orders, with_label
 from basketcast.sources.inputs import Inputs
-from basketcast.sources.scratch import materialize, small_table
+from basketcast.sources.literals import small_table
+from basketcast.sources.scratch import materialize
 
 BETAS = (0.5, 1.0, 2.0)
 

@@ -26,8 +26,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
     assert _types(actual) == _types(expected)
     assert actual.num_rows == expected.num_rows
-    exact = (name for name, kind in _types(actual).items() if kind in ("bool", "int32", "int64", "string"))
-    order = [(name, "ascending") for name in exact]
+    scalars = (field for field in actual.schema if not pa.types.is_nested(field.type))
+    order = [(field.name, "ascending") for field in sorted(scalars, key=lambda field: pa.types.is_floating(field.type))]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name, kind in _types(actual).items():
         tolerance = 1e-6 if "float" in kind else 1e-9
