@@ -67,7 +67,7 @@ def exact_quality(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 def binned_quality(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """`exact_quality` in one pass and bounded memory, with `auc` read off a histogram.
 
-    Only pairs that share a bin can be misjudged, which gives `auc_error`, a firm bound on the error.
+    Only pairs that share a bin can be miscounted, which gives `auc_error`, a firm bound on the error.
     """
     return (
         _tally(scored, by, F.floor(logit(clipped("prediction")) * _BINS_PER_LOGIT))

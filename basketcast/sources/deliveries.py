@@ -94,11 +94,11 @@ def parse_delivery(csv_rows: DataFrame, kind: DeliveryFormat) -> ParsedDelivery:
     )
     for name, pattern in kind.patterns.items():
         reason = reason.when(~F.col(name).rlike(rf"\A(?:{pattern})\z"), f"invalid {name}")
-    judged = records.withColumn("reason", reason)
+    checked = records.withColumn("reason", reason)
     typed = {field.name: F.expr(f"nullif({field.name}, '')").try_cast(field.dataType) for field in kind.schema}
     return ParsedDelivery(
-        good=judged.where("reason IS NULL").select("file_name", "line_no", *named(**typed)),
-        bad=judged.where("reason IS NOT NULL").select("file_name", "line_no", "line", "reason"),
+        good=checked.where("reason IS NULL").select("file_name", "line_no", *named(**typed)),
+        bad=checked.where("reason IS NOT NULL").select("file_name", "line_no", "line", "reason"),
     )
 
 

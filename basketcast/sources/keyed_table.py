@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,13 +14,28 @@ from basketcast.sources.workspace import Workspace
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
 
+class _Version(NamedTuple):
+    number: int
+    kind: str
+    batch: str
+
+    @classmethod
+    def parse(cls, folder: str) -> "_Version":
+        number, kind, batch = folder.split("-", 2)
+        return cls(int(number), kind, batch)
+
+    @property
+    def folder(self) -> str:
+        return f"{self.number:010d}-{self.kind}-{self.batch}"
+
+
 class KeyedTable:
     """A table with one row per key, kept as folders named `<version>-<snapshot|changes>-<batch>`.
 
     A version appears in a single rename, so a reader sees the table before a batch or after it,
     never in between. The folder names double as the record of which batches were applied. Every
     `snapshot_every` versions the whole table is written anew, which bounds what a reader merges.
-    There must be one writer at a time.
+    The files of older versions may then be removed, but not their folders. There must be one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], snapshot_every: int = 50):
@@ -29,37 +45,35 @@ class KeyedTable:
 
     def batches(self) -> list[str]:
         """The names of the applied batches, oldest first."""
-        return [version.split("-", 2)[2] for version in self._versions()]
+        return [version.batch for version in self._versions()]
 
     def upsert(self, rows: DataFrame, batch: str) -> None:
         """Insert or replace `rows`, which have distinct keys. A batch that was applied before is skipped."""
-        if batch in self.batches():
+        versions = self._versions()
+        if any(version.batch == batch for version in versions):
             return
-        versions, live = self._versions(), self._live_versions()
-        number = int(versions[-1].split("-")[0]) + 1 if versions else 0
-        kind = _CHANGES if 0 < len(live) < self.snapshot_every else _SNAPSHOT
-        if kind == _SNAPSHOT and live:
-            rows = self._newest([*map(self._store.load, live), materialize(rows)])
-        self._store.save(f"{number:010d}-{kind}-{batch}", rows)
+        kind = _CHANGES if 0 < len(_since_snapshot(versions)) < self.snapshot_every else _SNAPSHOT
+        if kind == _SNAPSHOT and versions:
+            rows = self._newest([*self._load(versions), materialize(rows)])
+        number = versions[-1].number + 1 if versions else 0
+        self._store.save(_Version(number, kind, batch).folder, rows)
 
     def read(self) -> DataFrame:
         """The table as it is now. Later upserts do not change the returned rows."""
-        live = self._live_versions()
-        if not live:
+        versions = self._versions()
+        if not versions:
             raise FileNotFoundError(f"nothing has been stored in {self._store.root}")
-        return self._newest([self._store.load(version) for version in live])
+        return self._newest(self._load(versions))
 
     def lookup(self, rows: DataFrame) -> DataFrame:
         """The stored rows that share a key with `rows`. A small batch spares the table a shuffle."""
         return self.read().join(rows.select(*self.keys), self.keys, "left_semi")
 
-    def _versions(self) -> list[str]:
-        return files.list_names(self._store.spark, self._store.root)
+    def _versions(self) -> list[_Version]:
+        return [_Version.parse(folder) for folder in files.list_names(self._store.spark, self._store.root)]
 
-    def _live_versions(self) -> list[str]:
-        versions = self._versions()
-        snapshots = [place for place, version in enumerate(versions) if version.split("-")[1] == _SNAPSHOT]
-        return versions[max(snapshots, default=0) :]
+    def _load(self, versions: list[_Version]) -> list[DataFrame]:
+        return [self._store.load(version.folder) for version in _since_snapshot(versions)]
 
     def _newest(self, versions: list[DataFrame]) -> DataFrame:
         snapshot, *later = versions
@@ -71,3 +85,8 @@ class KeyedTable:
             newest_first = Window.partitionBy(*self.keys).orderBy("_age")
             changes = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
         return untouched.unionByName(changes.drop("_age")).select(*snapshot.columns)
+
+
+def _since_snapshot(versions: list[_Version]) -> list[_Version]:
+    snapshots = (place for place, version in enumerate(versions) if version.kind == _SNAPSHOT)
+    return versions[max(snapshots, default=0) :]

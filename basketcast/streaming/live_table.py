@@ -36,7 +36,8 @@ class LiveTable:
 
 def arrivals(spark: SparkSession, schema: StructType | str, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader for the files that land in a folder, under a declared schema."""
-    reader = spark.readStream.schema(schema)
+    # By default Spark would skip a file whose timestamp is a week behind the newest one it has seen.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 

@@ -1,12 +1,15 @@
 """Each stream ends at the table that a batch over the same rows gives, across batches, restarts and crashes."""
 
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from basketcast.plans import streams
+from basketcast.operators.history import with_catalog
+from basketcast.plans import embeddings, features_b, streams
 from basketcast.plans.sql import expand, expected_sql
 from basketcast.sources import schemas
 from basketcast.sources.deliveries import LINE_FILES
@@ -100,16 +103,17 @@ def test_product_stats(spark, odd_dir, landing_dir, land, output, crash_after):
     assert job().isEmpty()
     land("prior_lines", "lines", 2, 0, 1)
     crash_after(job, "batch1")
-    expected = """SELECT product_id, aisle_id, department_id, prod_orders, prod_reorders,
-                         reorder_ration AS reorder_rate, prod_add_to_card_mean AS mean_cart_position
-                  FROM ({product_reorder_stats}) LEFT JOIN products USING (product_id)"""
-    assert_same_rows(job(), run_sql(odd_dir, expand(expected)))
+    in_one_batch = with_catalog(features_b.product_reorder_stats(spark, odd_dir), Inputs(spark, odd_dir).products)
+    renamed = {"reorder_ration": "reorder_rate", "prod_add_to_card_mean": "mean_cart_position"}
+    stats = job()
+    assert_same_rows(stats, in_one_batch.withColumnsRenamed(renamed).select(*stats.columns))
 
 
-def test_user_profiles(spark, odd_dir, landing_dir, land, output):
+def test_user_profiles_take_in_files_of_any_age(spark, odd_dir, landing_dir, land, output):
     land("basket_orders", "orders", 1)
     streams.stream_user_profile(spark, landing_dir, output.root)
     land("basket_orders", "orders", 0, 2)
+    os.utime(f"{landing_dir}/orders/0.parquet", (1e6, 1e6))
     profiles = by_key(streams.stream_user_profile(spark, landing_dir, output.root), "user_id")
     orders = pq.read_table(f"{odd_dir}/basket_orders.parquet").to_pandas().sort_values(["order_number", "order_id"])
     for user, series in orders.groupby("user_id"):
@@ -148,9 +152,9 @@ def test_baskets_are_assembled_whichever_part_comes_first(spark, odd_dir, landin
     land("basket_orders", "orders", 1, 2)
     land("prior_lines", "lines", 0)
     baskets = streams.stream_basket_assembly(spark, landing_dir, output.root)
-    expected = """SELECT order_id, user_id, order_number, products, CAST(sum(reordered) AS BIGINT) AS n_reordered
-                  FROM ({basket_sequences}) JOIN prior_lines USING (order_id) GROUP BY ALL"""
-    assert_same_rows(baskets, run_sql(odd_dir, expand(expected)))
+    reorders = Inputs(spark, odd_dir).prior_lines.groupBy("order_id").agg(F.sum("reordered").alias("n_reordered"))
+    in_one_batch = embeddings.basket_sequences(spark, odd_dir).join(reorders, "order_id")
+    assert_same_rows(baskets, in_one_batch.select(*baskets.columns))
     assert 0 < early.count() < baskets.count()
 
 
