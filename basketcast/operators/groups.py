@@ -99,7 +99,8 @@ class SplitGroups(Groups):
     fits_one_task = False
 
     def gather(self, rows: DataFrame) -> DataFrame:
-        return rows
+        # Spreading the rows also frees Spark to split a skewed join that produced them.
+        return rows.hint("rebalance")
 
     def median(self, column: str) -> Column:
         # Tasks exchange one count per distinct value, not the values themselves.

@@ -68,15 +68,20 @@ def interval_quantiles(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _intervals_from_lists(rows: DataFrame, timeline: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
-    """For users of ordinary size: collect each timeline in the same pass as the other aggregates."""
-    points = F.collect_set(F.struct(*_POINT))
-    targets = target_orders(timeline).groupBy("user_id").agg(points.alias("targets"))
+    """For users of ordinary size: collect each timeline in the same pass as the other aggregates.
+
+    Elapsed days never fall as order numbers rise, so the two lists line up once each is sorted.
+    """
+    numbers, days = "collect_list(order_number)", "collect_list(cum_days)"
+    targets = target_orders(timeline).groupBy("user_id").agg(*named(target_numbers=numbers, target_days=days))
+    steps = "transform(slice(days, 2, size(days)), (day, n) -> day - days[n])"
     return (
         rows.groupBy(*PAIR)
-        .agg(*aggregates, points.alias("bought"))
+        .agg(*aggregates, *named(numbers=numbers, days=days))
         .join(targets, "user_id", "left")
-        .withColumn("days", F.expr("sort_array(nvl(array_union(bought, targets), bought)).cum_days"))
-        .withColumn("periods", F.expr("transform(slice(days, 2, size(days)), (day, n) -> day - days[n])"))
+        .withColumn("numbers", F.expr("sort_array(concat(numbers, nvl(target_numbers, array())))"))
+        .withColumn("days", F.expr("sort_array(concat(days, nvl(target_days, array())))"))
+        .withColumn("periods", F.expr(f"filter({steps}, (step, n) -> numbers[n] < numbers[n + 1])"))
         .withColumn("older", F.expr("sort_array(slice(periods, 1, greatest(size(periods) - 1, 0)))"))
         .select(
             "*",
@@ -85,10 +90,10 @@ def _intervals_from_lists(rows: DataFrame, timeline: DataFrame, aggregates: Sequ
                 prev1="try_element_at(periods, -2)",
                 prev2="try_element_at(periods, -3)",
                 median=sorted_median("older"),
-                mean="try_divide(try_element_at(days, -2) - days[0], size(older))",
+                mean="try_divide(aggregate(older, 0D, (total, period) -> total + period), size(older))",
             ),
         )
-        .drop("bought", "targets", "days", "older")
+        .drop("numbers", "days", "target_numbers", "target_days", "older")
     )
 
 

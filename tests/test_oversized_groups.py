@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from basketcast.cli import jobs
 from basketcast.operators.groups import GROUP_LIMIT_SETTING, SplitGroups, WholeGroups, by_group
 from basketcast.operators.history import purchase_history
+from basketcast.operators.intervals import purchase_interval_stats
 from basketcast.plans.sql import expected_sql
 from basketcast.sources.inputs import Inputs
 from tests.comparing import assert_same_rows, final_plan, run_sql
@@ -64,6 +65,13 @@ def test_jobs_match_sql_with_many_groups_split(spark, odd_dir, configure, job, l
     assert_same_rows(jobs()[job](spark, odd_dir), run_sql(odd_dir, expected_sql(job)))
 
 
+def test_a_long_series_within_the_limit_gets_its_intervals(spark):
+    series = spark.range(1, 60_001).selectExpr("id AS order_id", "1L AS user_id", "int(id) AS order_number")
+    timeline = series.selectExpr("*", "IF(order_id < 60000, 'prior', 'test') AS eval_set", "2D * order_id AS cum_days")
+    stats = purchase_interval_stats(timeline, series.selectExpr("order_id", "7L AS product_id")).first()
+    assert (len(stats.periods), stats["last"], stats["median"], stats["mean"]) == (59_999, 2, 2, 2)
+
+
 def test_spark_splits_the_join_of_a_hot_order(spark, hand_dir, configure):
     configure(
         {
