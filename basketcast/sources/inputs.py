@@ -8,33 +8,44 @@ from pyspark.sql.types import StructType
 from basketcast.sources import files, schemas
 from basketcast.sources.csv_tables import read_csv_by_name
 
+TABLE_SETTING = "spark.basketcast.table"
 
-def read_table(spark: SparkSession, folder: str, name: str, declared: StructType) -> DataFrame:
-    """Open `<name>.parquet`, or else `<name>.csv`, and check it against its declared schema."""
-    stem = f"{folder}/{name}"
-    if files.exists(spark, f"{stem}.parquet"):
-        table = spark.read.parquet(f"{stem}.parquet")
-        schemas.check_schema(name, table.schema, declared)
-        return table.selectExpr(*declared.names)
-    if files.exists(spark, f"{stem}.csv"):
-        return read_csv_by_name(spark, f"{stem}.csv", declared)
-    raise FileNotFoundError(f"{folder} holds neither {name}.parquet nor {name}.csv")
+
+def read_table(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
+    """Open a table, as CSV if its name says so and else as Parquet, and check it against its declared schema."""
+    if path.endswith(".csv"):
+        return read_csv_by_name(spark, path, declared)
+    table = spark.read.parquet(path)
+    schemas.check_schema(path, table.schema, declared)
+    return table.selectExpr(*declared.names)
 
 
 class Inputs:
-    """Opens and checks each table on first use, so a job needs only the tables that it reads."""
+    """Opens and checks each table on first use, so a job needs only the tables that it reads.
+
+    A table is `<name>.parquet` or `<name>.csv` in the folder. The setting `spark.basketcast.table.<name>`
+    points to another path instead, such as a table that an earlier job has stored.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._paths: dict[str, str] = {}
 
-    def check(self, *tables: str) -> None:
-        """Open the named tables now, so that a long run fails on a wrong input before it does any work."""
+    def check(self, *tables: str) -> dict[str, str]:
+        """Open the named tables now, so that a long run fails early, and return the paths of all open tables."""
         for table in tables:
             getattr(self, table)
+        return dict(self._paths)
 
     def _read(self, name: str, declared: StructType) -> DataFrame:
-        return read_table(self.spark, self.folder, name, declared)
+        elsewhere = self.spark.conf.get(f"{TABLE_SETTING}.{name}", None)
+        places = [elsewhere] if elsewhere else [f"{self.folder}/{name}.parquet", f"{self.folder}/{name}.csv"]
+        for path in places:
+            if files.exists(self.spark, path):
+                self._paths[name] = path
+                return read_table(self.spark, path, declared)
+        raise FileNotFoundError(f"there is no {' or '.join(places)}")
 
     @cached_property
     def orders(self) -> DataFrame:

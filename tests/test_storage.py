@@ -1,11 +1,13 @@
 """Input folders, output folders and keyed tables."""
 
+import tempfile
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from basketcast.sources import files, schemas
-from basketcast.sources.inputs import Inputs
+from basketcast.sources.inputs import TABLE_SETTING, Inputs
 from basketcast.sources.keyed_table import KeyedTable
 from basketcast.sources.schemas import SchemaError
 from basketcast.sources.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder, short_lived_scratch
@@ -59,9 +61,13 @@ def test_short_lived_scratch_removes_only_its_own_tables(spark):
     assert lasting.count() == materialize(spark.range(3)).count() == 3
 
 
-def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
+def test_only_a_local_session_may_do_without_a_shared_folder(spark, tmp_path, monkeypatch):
+    chosen = []
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
     monkeypatch.setattr(type(spark.conf), "get", lambda self, key, default: default)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", chosen.append)
+    assert [shared_folder(spark)] == chosen == [str(folder) for folder in tmp_path.iterdir()]
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(spark)
@@ -75,6 +81,14 @@ def test_inputs_may_be_csv_with_columns_in_any_order(spark, tmp_path):
     assert products.collect() == [(30, 'a "b", c', 3, None)]
 
 
+def test_a_table_can_be_read_from_another_jobs_output(spark, hand_dir, output, configure):
+    output.save("few_lines", Inputs(spark, hand_dir).prior_lines.where("order_id = 101"))
+    configure({f"{TABLE_SETTING}.prior_lines": output.path("few_lines")})
+    inputs = Inputs(spark, hand_dir)
+    assert (inputs.prior_lines.count(), inputs.orders.count()) == (3, 10)
+    assert inputs.check("prior_lines")["prior_lines"] == output.path("few_lines")
+
+
 def test_inputs_are_checked_against_their_schemas(spark, tmp_path):
     frame(spark, [("1",)], "aisle_id string").write.parquet(str(tmp_path / "aisles.parquet"))
     with pytest.raises(SchemaError, match="aisle_id should be bigint but is string; aisle .* is missing"):
