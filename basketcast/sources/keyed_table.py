@@ -60,19 +60,22 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later upserts do not change the returned rows."""
-        versions = self._versions()
-        if not versions:
-            raise FileNotFoundError(f"nothing has been stored in {self._store.root}")
-        return self._newest(self._load(versions))
+        return self._newest(self._load(self._versions()))
 
-    def lookup(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that share a key with `rows`. A small batch spares the table a shuffle."""
-        return self.read().join(rows.select(*self.keys), self.keys, "left_semi")
+    def lookup(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
+        """The stored rows that match `rows` in the key, or in the part of it named by `on`.
+
+        Each version is filtered before they are merged, so a small batch spares the table a shuffle.
+        """
+        on = list(on or self.keys)
+        return self._newest([part.join(rows.select(*on), on, "left_semi") for part in self._load(self._versions())])
 
     def _versions(self) -> list[_Version]:
         return [_Version.parse(folder) for folder in files.list_names(self._store.spark, self._store.root)]
 
     def _load(self, versions: list[_Version]) -> list[DataFrame]:
+        if not versions:
+            raise FileNotFoundError(f"nothing has been stored in {self._store.root}")
         return [self._store.load(version.folder) for version in _since_snapshot(versions)]
 
     def _newest(self, versions: list[DataFrame]) -> DataFrame:

@@ -14,10 +14,11 @@ from basketcast.sources.workspace import Workspace
 
 @dataclass(frozen=True)
 class LiveTable:
-    """Running queries, and a way to `read` the table that they maintain as it is at that moment."""
+    """Running queries, a way to `read` their table as it is at that moment, and the tables they keep `cached`."""
 
     queries: Sequence[StreamingQuery]
     read: Callable[[], DataFrame]
+    cached: Sequence[DataFrame] = ()
 
     def wait(self) -> DataFrame:
         """Return the table once every query has ended. If one fails, the others are stopped and its error is raised."""
@@ -32,6 +33,8 @@ class LiveTable:
     def stop(self) -> None:
         for query in self.queries:
             query.stop()
+        for table in self.cached:
+            table.unpersist()
 
 
 def arrivals(spark: SparkSession, schema: StructType | str, files_per_batch: int | None = None) -> DataStreamReader:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from basketcast.functions.columns import named
 from basketcast.operators.history import PAIR, order_timeline, purchases, with_catalog
+from basketcast.session import shuffle_partitions
 from basketcast.sources.keyed_table import KeyedTable
 from basketcast.sources.scratch import materialize
 from basketcast.sources.workspace import Workspace
@@ -58,8 +59,9 @@ def maintain_pair_state(
     """
     spark = output.spark
     output.resume("pair_state_settings", span=span)
-    timeline = output.stage("elapsed_days", lambda: order_timeline(orders))
-    long_series = timeline.where(f"order_number >= {span}").select("user_id").distinct()
+    stored = output.stage("elapsed_days", lambda: order_timeline(orders).drop("eval_set"))
+    timeline = _ready_to_join(stored, "order_id")
+    long_series = stored.where(f"order_number >= {span}").select("user_id").distinct()
     has_long_series = not long_series.isEmpty()
     span_table = KeyedTable(spark, output.path("pair_spans"), [*PAIR, "span"])
 
@@ -68,7 +70,7 @@ def maintain_pair_state(
             changed = materialize(changed)
             partial = changed.join(long_series, "user_id", "left_semi")
             span_table.upsert(partial, batch)
-            whole = _merge_spans(span_table.read().join(partial, PAIR, "left_semi"))
+            whole = _merge_spans(span_table.lookup(partial, on=PAIR))
             changed = changed.join(long_series, "user_id", "left_anti").drop("span").unionByName(whole)
         return changed.selectExpr(
             *PAIR,
@@ -93,7 +95,15 @@ def maintain_pair_state(
     )
     state = upsert_changes(spans, output, "pair_state", PAIR, interval, finish)
     unknown = append_rows(lines.join(timeline, "order_id", "left_anti"), output, "unknown_order_lines", interval)
-    return LiveTable([*state.queries, *unknown.queries], state.read)
+    return LiveTable([*state.queries, *unknown.queries], state.read, cached=[timeline])
+
+
+def _ready_to_join(table: DataFrame, key: str) -> DataFrame:
+    """Cache a fixed table partitioned and sorted by `key`, so that no batch has to shuffle or sort it again."""
+    ready = table.repartition(shuffle_partitions(table.sparkSession), key).sortWithinPartitions(key).persist()
+    # Spark relies on the layout of a cache only once it is filled.
+    ready.count()
+    return ready
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:

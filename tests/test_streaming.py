@@ -145,6 +145,19 @@ def test_pair_state(spark, odd_dir, landing_dir, land, output, crash_after, span
     assert_same_rows(spark.read.parquet(output.path("unknown_order_lines")), unknown)
 
 
+def test_no_batch_shuffles_the_fixed_orders(spark, odd_dir, landing_dir, land, output, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    land("prior_lines", "lines", 0)
+    lines = arrivals(spark, schemas.LINES).parquet(f"{landing_dir}/lines")
+    live = statistics.maintain_pair_state(lines, Inputs(spark, odd_dir).orders, output)
+    live.wait()
+    for query in live.queries:
+        query.explain()
+        above_the_cache = capsys.readouterr().out.split("InMemoryRelation")[0]
+        assert "SortMergeJoin" in above_the_cache
+        assert above_the_cache.count("Exchange hashpartitioning(order_id") == 1
+
+
 def test_baskets_are_assembled_whichever_part_comes_first(spark, odd_dir, landing_dir, land, output):
     land("basket_orders", "orders", 0)
     land("prior_lines", "lines", 1, 2)
