@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -38,18 +38,29 @@ def fresh_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/basketcast-{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once, into a Parquet table that lasts as long as the application.
 
     Besides cutting the lineage, this tells Spark the table's true size. A later join broadcasts it
     only if it is really small, and otherwise shuffles it in a way that lets hot keys be split.
     """
+    return _store(rows, _clean_up.get(), partition_by)
+
+
+def materialize_result(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `build` returns, then remove the tables that it materialized on the way there."""
+    owner = _clean_up.get()
+    with short_lived_scratch():
+        return _store(build(), owner)
+
+
+def _store(rows: DataFrame, owner: ExitStack | None, partition_by: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     folder = fresh_path(spark, "scratch")
     remove = files.make_temporary_folder(spark, folder)
-    if clean_up := _clean_up.get():
-        clean_up.callback(remove)
-    rows.write.parquet(f"{folder}/rows")
+    if owner:
+        owner.callback(remove)
+    rows.write.parquet(f"{folder}/rows", partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from basketcast.session import run_together
 from basketcast.sources import files
 from basketcast.sources.csv_tables import read_csv, write_csv
-from basketcast.sources.scratch import fresh_path
+from basketcast.sources.scratch import fresh_path, short_lived_scratch
 
 log = logging.getLogger(__name__)
 
@@ -64,11 +64,15 @@ class Workspace:
         return self._open(name, description["format"], StructType.fromJson(description["schema"]))
 
     def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """The stored table `name`; `build` is called only if no earlier run has finished it."""
+        """The stored table `name`; `build` is called only if no earlier run has finished it.
+
+        The intermediate tables that `build` makes are removed as soon as its result is stored.
+        """
         if self.has(name):
             log.info("keeping %s", self.path(name))
             return self.load(name)
-        return self.save(name, build())
+        with short_lived_scratch():
+            return self.save(name, build())
 
     def report(self, name: str, **figures: Any) -> None:
         """Log a few figures and store them as `<name>.json`."""
