@@ -10,6 +10,7 @@ their number, and it is cheap enough to learn from every token of a corpus.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -25,11 +26,11 @@ _SMOOTHING = 0.1
 class ModelShape:
     """A window holds `context` ids and predicts after its last `stride`. The next window starts `stride` later."""
 
-    width: int = 16
-    context: int = 32
-    stride: int = 24
-    classes: int = 64
-    windows_per_step: int = 128
+    width: int = 8
+    context: int = 16
+    stride: int = 12
+    classes: int = 48
+    windows_per_step: int = 384
     learning_rate: float = 0.2
 
     def __post_init__(self):
@@ -85,7 +86,7 @@ class AttentionModel:
         n_rows = len(shares) + math.ceil(sum(map(math.prod, shape.dense_shapes)) / shape.width)
         weights = np.random.default_rng(seed).normal(0, 0.1, (n_rows, shape.width)).astype(np.float32)
         model = cls(shape, class_of, np.log(shares / class_shares[class_of]), weights, np.ones(n_rows, np.float32))
-        *_, class_vectors, class_biases = model._dense()
+        *_, class_vectors, class_biases = model._dense
         class_vectors[:], class_biases[:] = 0, np.log(class_shares)
         return model
 
@@ -134,7 +135,7 @@ class AttentionModel:
     def gradient(self, windows: Windows) -> tuple[np.ndarray, np.ndarray]:
         """The rows of `weights` that the targets' negative log probability depends on, and its gradient there."""
         width, context, stride = self.shape.width, self.shape.context, self.shape.stride
-        query_map, value_map, _, class_vectors, _ = self._dense()
+        query_map, value_map, _, class_vectors, _ = self._dense
         embedded, latest, queries, attention, attended, hidden, d_logits = self._forward(windows.inputs)
         real = windows.real.ravel().astype(hidden.dtype)
         d_logits *= real / d_logits.sum(axis=0)
@@ -149,30 +150,30 @@ class AttentionModel:
         d_embedded = d_scores.mT @ queries + attention.mT @ d_attended
         d_embedded[:, -stride:] += (d_hidden + d_queries @ query_map.T).reshape(queries.shape)
 
-        d_distances = np.bincount(self._distances().clip(0).ravel(), d_scores.sum(axis=0).ravel(), context)
+        d_distances = np.bincount(self._distances.clip(0).ravel(), d_scores.sum(axis=0).ravel(), context)
         d_dense = [latest.T @ d_queries, attended.T @ d_hidden, d_distances, d_logits @ hidden, d_logits @ real]
         d_dense = np.concatenate(d_dense, axis=None)
 
         used = np.zeros(len(self.weights), bool)
         used[windows.inputs] = used[self.end_id + 1 :] = True
         rows = np.flatnonzero(used)
-        first_cell = np.empty(len(used), np.intp)
-        first_cell[rows] = np.arange(len(rows)) * width
-        cells = first_cell[windows.inputs.ravel(), None] + np.arange(width)
-        gradient = np.bincount(cells.ravel(), d_embedded.ravel(), len(rows) * width)
-        gradient[first_cell[self.end_id + 1] :][: len(d_dense)] = d_dense
-        return rows, gradient.reshape(-1, width).astype(hidden.dtype)
+        place_of = np.empty(len(used), np.intp)
+        place_of[rows] = np.arange(len(rows))
+        places = place_of[windows.inputs.ravel()]
+        sums = [np.bincount(places, column, len(rows)) for column in d_embedded.reshape(-1, width).T]
+        gradient = np.stack(sums, axis=1, dtype=hidden.dtype)
+        gradient[place_of[self.end_id + 1] :].flat[: len(d_dense)] = d_dense
+        return rows, gradient
 
     def _forward(self, inputs: np.ndarray) -> _Activations:
         width, context, stride = self.shape.width, self.shape.context, self.shape.stride
-        query_map, value_map, distance_biases, class_vectors, class_biases = self._dense()
+        query_map, value_map, distance_biases, class_vectors, class_biases = self._dense
         embedded = self.weights.take(inputs, axis=0)
         latest = embedded[:, -stride:].reshape(-1, width)
         queries = (latest @ query_map).reshape(-1, stride, width)
 
-        distances = self._distances()
         attention = _exponentiate(queries @ embedded.mT)
-        attention *= _exponentiate(distance_biases[distances]) * (distances >= 0)
+        attention *= _exponentiate(distance_biases[self._distances]) * (self._distances >= 0)
         attention /= (attention.reshape(-1, context) @ np.ones(context, attention.dtype)).reshape(-1, stride, 1)
         attended = (attention @ embedded).reshape(-1, width)
 
@@ -181,11 +182,13 @@ class AttentionModel:
         logits += class_biases[:, None]
         return _Activations(embedded, latest, queries, attention, attended, hidden, _exponentiate(logits))
 
+    @cached_property
     def _dense(self) -> list[np.ndarray]:
         shapes = self.shape.dense_shapes
         parts = np.split(self.weights[self.end_id + 1 :].ravel(), np.cumsum([math.prod(shape) for shape in shapes]))
         return [part.reshape(shape) for part, shape in zip(parts, shapes)]
 
+    @cached_property
     def _distances(self) -> np.ndarray:
         """How far each input lies before each predicting one. What lies after it is negative, and is masked."""
         places = np.arange(self.shape.context)

@@ -72,13 +72,18 @@ class LanguageProfiles:
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang", "score"])
 
 
-def keep_identified(documents: DataFrame, profiles: LanguageProfiles, min_score: float = 0.1) -> DataFrame:
-    """The rows of `documents`, with all their columns, whose score is above `min_score`.
-
-    Unrelated vectors of 2,048 values have a cosine within about 0.02 of zero. So the default rejects texts
-    without letters or in an unknown script, and keeps even a few words of a learned language.
+def keep_identified(
+    documents: DataFrame, profiles: LanguageProfiles, min_score: float = 0.1, min_judged_chars: int = 50
+) -> DataFrame:
+    """The rows of `documents`, with all their columns, that get a language with a score of `min_score` or more.
+
+    Unrelated vectors of 2,048 values have a cosine within about 0.02 of zero, so the default rejects texts
+    in an unknown script. A word or two of any language score low as well, so a text of fewer than
+    `min_judged_chars` characters only needs to have a letter.
     """
-    return documents.where(profiles.predict("text")["score"] > min_score)
+    nearest = profiles.predict("text")
+    convincing = (nearest["score"] >= min_score) | (F.length("text") < min_judged_chars)
+    return documents.where((nearest["lang"] != UNDETERMINED) & convincing)
 
 
 def letter_bits(letter: str, dimensions: int) -> np.ndarray:
