@@ -60,7 +60,9 @@ class SubwordEncoder:
         It always starts afresh at the last white-space character before a word, so texts are cut there.
         """
         data, bounds = raw_bytes(texts)
-        cuts = np.flatnonzero(data[:-1] <= ord(" "))
+        before_a_word = data <= ord(" ")
+        before_a_word[bounds[bounds > 0] - 1] = False
+        cuts = np.flatnonzero(before_a_word)
         cuts = cuts[np.isin(data[cuts], list(WHITESPACE.encode())) & self._begins_word[data[cuts + 1]]]
         places = np.searchsorted(cuts, bounds)
         cuts = np.insert(cuts, places, bounds).astype(np.int32)
