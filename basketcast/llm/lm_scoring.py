@@ -9,12 +9,11 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from basketcast.llm.attention import AttentionModel, ModelShape
 from basketcast.llm.batches import Words, offsets_of, split_words, text_slices, text_udf
 from basketcast.llm.lm_training import count_phases, id_slices, id_type, phase_of, share_model, train_model
-from basketcast.llm.subwords import SubwordEncoder, join_values, share_tokenizer
+from basketcast.llm.subwords import SubwordEncoder, count_ids, join_values, read_byte_bpe
 from basketcast.sources.scratch import materialize
 
 SMOOTHING = 0.1
@@ -51,11 +50,11 @@ def score_documents(
     n_words, n_distinct = counts.agg(F.zeroifnull(F.sum("n")), F.count("*")).first()
     train_tokens, n_types = n_words + n_ends, n_distinct + (n_ends > 0)
 
-    tokenizer = share_tokenizer(spark, tokenizer_path)
-    n_ids, n_phases = Tokenizer.from_str(tokenizer.value).get_vocab_size() + 1, count_phases(n_ends)
+    vocabulary = spark.sparkContext.broadcast(read_byte_bpe(tokenizer_path))
+    n_ids, n_phases = count_ids(vocabulary.value) + 1, count_phases(n_ends)
     frequent = spark.sparkContext.broadcast(_most_frequent(counts, frequent_words))
     phase = F.when(F.col("held_out"), _HELD_OUT_PHASE).otherwise(phase_of(F.xxhash64("doc_id", "text"), n_phases))
-    encoded = texts.select("doc_id", "held_out", _encode(tokenizer, n_ids, frequent).alias("it"), phase.alias("phase"))
+    encoded = texts.select("doc_id", "held_out", _encode(vocabulary, n_ids, frequent).alias("it"), phase.alias("phase"))
     numbered = encoded.select(F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", "it.*", "phase")
     encoded = materialize(numbered, partition_by="phase")
     model = train_model(encoded.where(F.col("phase") != _HELD_OUT_PHASE), n_ids, n_phases, shape)
@@ -108,11 +107,11 @@ def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
     return counts.where(F.col("n") >= int(fitting[-1]) if len(fitting) else F.lit(False)).toArrow()
 
 
-def _encode(tokenizer: Broadcast, n_ids: int, frequent: Broadcast) -> Column:
+def _encode(vocabulary: Broadcast, n_ids: int, frequent: Broadcast) -> Column:
     """All that both models need of `text`, so that it is split only once for them."""
 
     def encode(slices: Iterator[pa.StringArray]) -> Iterator[pa.StructArray]:
-        encoder = SubwordEncoder(tokenizer.value, id_type(n_ids))
+        encoder = SubwordEncoder(vocabulary.value, id_type(n_ids))
         for words in map(_words, slices):
             spaced = pc.binary_join_element_wise("", words.distinct, " ")
             places = pc.index_in(words.distinct, frequent.value["word"])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from basketcast.llm.batches import text_slices
 from basketcast.llm.bin_packing import pack_sizes
-from basketcast.llm.subwords import SubwordEncoder, share_tokenizer
+from basketcast.llm.subwords import SubwordEncoder, read_byte_bpe
 from basketcast.sources.scratch import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -32,7 +32,7 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = SEQUEN
     A null or empty text is one piece that holds `end_id`. Texts of any length are encoded whole. Every row
     is a document, also if its id is null or repeated; an empty table has no pieces. Other columns are ignored.
     """
-    tokenizer = share_tokenizer(documents.sparkSession, tokenizer_path)
+    vocabulary = documents.sparkSession.sparkContext.broadcast(read_byte_bpe(tokenizer_path))
 
     def pieces_of(doc_id: int | None, ids: bytes) -> Iterator[tuple]:
         ids += end_id.to_bytes(_ID_BYTES, "little")
@@ -41,7 +41,7 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = SEQUEN
             yield doc_id, piece, start, end - start, ids[start * _ID_BYTES : end * _ID_BYTES]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = SubwordEncoder(tokenizer.value)
+        encoder = SubwordEncoder(vocabulary.value)
         for batch in batches:
             for rows, texts in text_slices(batch["text"]):
                 encoded = zip(batch["doc_id"][rows].to_pylist(), encoder.encode_texts(texts).to_pylist())

@@ -1,63 +1,75 @@
-"""Subword ids from a byte-level BPE tokenizer, which sees each distinct word of a task only once."""
+"""The subword ids that a byte-level BPE file of the `tokenizers` library defines.
+
+Two things make them cheap enough for a whole corpus. Each distinct word of a slice is encoded once. And
+the file's merges are run by `tiktoken`, which gives the same ids without tracking character offsets.
+"""
 
 import json
-import os
+import uuid
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+import pyarrow.compute as pc
+from tiktoken import Encoding
 
-from basketcast.llm.batches import offsets_of, raw_bytes
+from basketcast.llm.batches import raw_bytes
 from basketcast.llm.documents import WHITESPACE
 
 BYTE_BPE = "byte_bpe_50k.json"
 
+# How a byte-level tokenizer splits text before it merges bytes.
+_SPLIT_PATTERN = r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
+# The bytes that stand for themselves in its file. The others are written as the characters from U+0100 on.
+_VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # The first bytes, in UTF-8, of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
-_WORDS_PER_CALL = 256
-_MOST_REMEMBERED_WORDS = 400_000
-_LONGEST_REMEMBERED_WORD = 64
+
+Vocabulary = tuple[dict[bytes, int], dict[str, int]]
 
 
-def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """Broadcast the text of a `tokenizers` file, after checking that its words can be encoded one by one."""
-    definition = Path(path).read_text(encoding="utf-8")
-    parts = json.loads(definition)
-    splitter = parts["pre_tokenizer"] or {}
+def read_byte_bpe(path: str) -> Vocabulary:
+    """The ids of a file's ordinary and of its special tokens. Other kinds of tokenizer are refused."""
+    parts = json.loads(Path(path).read_text(encoding="utf-8"))
+    splitter, model = parts["pre_tokenizer"] or {}, parts["model"]
     plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
     if not plain or parts["normalizer"]:
         raise ValueError(f"{path} is not a plain byte-level tokenizer")
-    return spark.sparkContext.broadcast(definition)
+    merged_ids = [model["vocab"]["".join(merge).replace(" ", "")] for merge in model["merges"]]
+    if merged_ids != sorted(merged_ids):
+        raise ValueError(f"the ids in {path} are not in the order of its merges")
+    hidden = enumerate((byte for byte in range(256) if byte not in _VISIBLE_BYTES), start=0x100)
+    byte_of, special = dict(hidden), {token["content"]: token["id"] for token in parts["added_tokens"]}
+    ordinary = {token: number for token, number in model["vocab"].items() if token not in special}
+    return {token.translate(byte_of).encode("latin-1"): number for token, number in ordinary.items()}, special
+
+
+def count_ids(vocabulary: Vocabulary) -> int:
+    ordinary, special = vocabulary
+    return 1 + max([*ordinary.values(), *special.values()])
 
 
 class SubwordEncoder:
     """Encodes strings as binary values that hold their ids as numbers of `id_type`. A task makes one for itself."""
 
-    def __init__(self, definition: str, id_type: str = "<u4"):
-        # Spark already runs one task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+    def __init__(self, vocabulary: Vocabulary, id_type: str = "<u4"):
+        ordinary, special = vocabulary
         self._id_type = np.dtype(id_type)
-        self._remembered: dict[str, bytes] = {}
-
-        vocabulary = self._tokenizer.get_vocab()
-        self._text_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._text_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        # A special token that no text holds keeps the words apart, so that one call encodes them all.
+        self._border, self._border_id = f"\0{uuid.uuid4().hex}", count_ids(vocabulary)
+        self._encoding = Encoding(
+            "byte_bpe",
+            pat_str=_SPLIT_PATTERN,
+            mergeable_ranks=ordinary,
+            special_tokens={**special, self._border: self._border_id},
+        )
         self._begins_word = np.arange(256) > ord(" ")
-        self._begins_word[_WIDE_SPACE_LEADS] = False
-        for number, token in self._tokenizer.get_added_tokens_decoder().items():
-            self._text_bytes[number] = len(token.content.encode())
-            self._begins_word[token.content.encode()[0]] = False
+        self._begins_word[[*_WIDE_SPACE_LEADS, *(token.encode()[0] for token in special)]] = False
 
     def encode_texts(self, texts: pa.StringArray) -> pa.BinaryArray:
-        """The ids that the tokenizer gives each whole text.
+        """The ids of each whole text.
 
-        It always starts afresh at the last white-space character before a word, so texts are cut there.
+        The tokenizer always starts afresh at the last white-space character before a word, so texts are cut there.
         """
         data, bounds = raw_bytes(texts)
         before_a_word = data <= ord(" ")
@@ -69,32 +81,21 @@ class SubwordEncoder:
         words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
         return join_values(self.encode_words(words.dictionary).take(words.indices), places + np.arange(len(bounds)))
 
-    def encode_words(self, distinct: pa.StringArray) -> pa.BinaryArray:
+    def encode_words(self, words: pa.StringArray) -> pa.BinaryArray:
         """The ids of each string by itself."""
-        words = distinct.to_numpy(zero_copy_only=False)
-        encoded = list(map(self._remembered.get, words))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            places = new[start : start + _WORDS_PER_CALL]
-            unseen = words[places].tolist()
-            has_room = len(self._remembered) < _MOST_REMEMBERED_WORDS
-            for place, word, ids in zip(places, unseen, self._tokenize(unseen)):
-                encoded[place] = ids
-                if has_room and len(word) <= _LONGEST_REMEMBERED_WORD:
-                    self._remembered[word] = ids
-        return pa.array(encoded, pa.binary())
-
-    def _tokenize(self, words: list[str]) -> list[bytes]:
-        """One call encodes all words. A word's ids end where the bytes that they stand for add up to it."""
-        [encoding] = self._tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, self._id_type)
-        word_bounds = offsets_of(np.fromiter(map(len, map(str.encode, words)), np.int64))
-        bounds = (np.searchsorted(offsets_of(self._text_bytes[ids]), word_bounds) * ids.itemsize).tolist()
-        packed = ids.tobytes()
-        return [packed[start:end] for start, end in zip(bounds, bounds[1:])]
+        text, _ = raw_bytes(pc.binary_join_element_wise("", words, self._border))
+        ids = self._encoding.encode_to_numpy(str(text, "utf-8") + self._border, allowed_special="all")
+        borders = np.flatnonzero(ids == self._border_id)
+        bounds = (borders - np.arange(len(borders))) * self._id_type.itemsize
+        return _binary_values(np.delete(ids, borders).astype(self._id_type), bounds)
 
 
 def join_values(values: pa.BinaryArray, offsets: np.ndarray) -> pa.BinaryArray:
     """Concatenate the values between each two consecutive offsets, without a copy."""
     data, bounds = raw_bytes(values)
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(bounds[offsets]), pa.py_buffer(data)])
+    return _binary_values(data, bounds[offsets])
+
+
+def _binary_values(data: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
