@@ -22,6 +22,7 @@ from basketcast.plans import (
     validation,
 )
 from basketcast.session import build_session
+from basketcast.sources.scratch import short_lived_scratch
 from basketcast.sources.workspace import Workspace
 
 Job = Callable[..., DataFrame]
@@ -75,8 +76,10 @@ def run(spark: SparkSession, job: str, **options) -> DataFrame:
     if _stores_its_result(function):
         return function(spark, **options)
     output_dir = options.pop("output_dir", None)
-    result = function(spark, **options)
-    return Workspace(spark, output_dir).save(job, result) if output_dir else result
+    if not output_dir:
+        return function(spark, **options)
+    with short_lived_scratch():
+        return Workspace(spark, output_dir).save(job, function(spark, **options))
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from basketcast.functions.columns import named
 from basketcast.operators.history import PAIR, purchases
+from basketcast.sources.deliveries import ParsedDelivery
 from basketcast.sources.keyed_table import KeyedTable
 from basketcast.sources.scratch import materialize
 
@@ -26,33 +27,52 @@ def fingerprint(rows: DataFrame) -> str:
     return f"{count}x{int(total) % 2**64:016x}"
 
 
-def store_orders(table: KeyedTable, orders: DataFrame) -> None:
-    """Start the order table, unless it exists. `delivery` is null until a delivered record replaces the row."""
+def start_table(table: KeyedTable, rows: DataFrame) -> None:
+    """Copy `rows` into the table, unless it exists. `delivery` is null until a delivered record replaces the row."""
     origin = F.lit(None).cast("struct<file_name: string, line_no: bigint>")
-    table.upsert(orders.withColumn("delivery", origin), INITIAL_BATCH)
+    table.upsert(rows.withColumn("delivery", origin), INITIAL_BATCH)
 
 
-def merge_orders(table: KeyedTable, records: DataFrame) -> None:
-    """Upsert delivered order records. The greatest `file_name`, then `line_no`, wins.
+def merge_records(table: KeyedTable, records: DataFrame) -> DataFrame:
+    """Upsert delivered records, and return the winner of each key: the greatest `file_name`, then `line_no`.
 
     A stored row remembers where it came from, so a file that is merged late or twice cannot undo a newer one.
     """
-    values = [name for name in records.columns if name not in ("order_id", "file_name", "line_no")]
+    values = [name for name in records.columns if name not in (*table.keys, "file_name", "line_no")]
     latest = F.max(F.struct(F.struct("file_name", "line_no").alias("delivery"), *values))
-    winners = materialize(records.groupBy("order_id").agg(latest.alias("record")).select("order_id", "record.*"))
-    stored = table.lookup(winners).selectExpr("order_id", "delivery AS stored")
-    newer = winners.join(stored, "order_id", "left").where("stored IS NULL OR delivery > stored").drop("stored")
+    winners = materialize(records.groupBy(*table.keys).agg(latest.alias("record")).select(*table.keys, "record.*"))
+    stored = table.lookup(winners).where("delivery IS NOT NULL").selectExpr(*table.keys, "delivery AS stored")
+    newer = winners.join(stored, table.keys, "left").where("stored IS NULL OR delivery > stored").drop("stored")
     table.upsert(newer, fingerprint(winners))
+    return winners
 
 
-def order_outcomes(merged: DataFrame, original: DataFrame) -> DataFrame:
-    """The merged orders, each marked `inserted`, `updated` or `unchanged` against the `original` table."""
-    delivered = merged.where("delivery IS NOT NULL")
+def with_outcomes(delivered: DataFrame, original: DataFrame, keys: list[str]) -> DataFrame:
+    """Mark each delivered row `inserted`, `updated` or `unchanged` against the `original` table."""
     row = F.struct(*original.columns)
-    before = original.join(delivered, "order_id", "left_semi").select("order_id", row.alias("before"))
+    before = original.join(delivered, keys, "left_semi").select(*keys, row.alias("before")).distinct()
     outcome = F.when(F.isnull("before"), "inserted").when(F.col("before") == row, "unchanged").otherwise("updated")
-    compared = delivered.join(before, "order_id", "left").select(*original.columns, outcome.alias("outcome"))
-    return compared.union(merged.where("delivery IS NULL").select(*original.columns, F.lit("unchanged")))
+    return delivered.join(before, keys, "left").withColumn("outcome", outcome).drop("before")
+
+
+def order_outcomes(merged: DataFrame, original: DataFrame) -> DataFrame:
+    """All merged orders `with_outcomes`."""
+    compared = with_outcomes(merged.where("delivery IS NOT NULL"), original, ["order_id"])
+    untouched = merged.where("delivery IS NULL").withColumn("outcome", F.lit("unchanged"))
+    return compared.unionByName(untouched).select(*original.columns, "outcome")
+
+
+def account_for_files(lines: DataFrame, delivery: ParsedDelivery, winners: DataFrame) -> DataFrame:
+    """For every file of `lines`, what became of its records. The `winners` have their outcomes."""
+    events = (
+        lines.selectExpr("file_name", "'listed' AS outcome")
+        .union(delivery.bad.selectExpr("file_name", "'bad'"))
+        .union(delivery.good.selectExpr("file_name", "'good'"))
+        .union(winners.select("delivery.file_name", "outcome"))
+    )
+    won = {f"n_{outcome}": f"count_if(outcome = '{outcome}')" for outcome in ("inserted", "updated", "unchanged")}
+    superseded = " - ".join(["count_if(outcome = 'good')", *won.values()])
+    return events.groupBy("file_name").agg(*named(n_bad="count_if(outcome = 'bad')", n_superseded=superseded, **won))
 
 
 def merge_pair_stats(table: KeyedTable, orders: DataFrame, lines: DataFrame, batch: str | None = None) -> str:

@@ -9,9 +9,11 @@ from basketcast.operators.history import LINE
 from basketcast.operators.scores import SCORE_FLOOR, TOP_CANDIDATES
 from basketcast.operators.threshold_baskets import ORDER_RATE_THRESHOLD
 from basketcast.sources.inputs import Inputs
+from basketcast.sources.scratch import short_lived_scratch
 from basketcast.sources.workspace import Workspace
 
 
+@short_lived_scratch()
 def blend_scores(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, main_weight: float = 0.5
 ) -> DataFrame:
@@ -21,6 +23,7 @@ def blend_scores(
     return blended
 
 
+@short_lived_scratch()
 def recalibrate_scores(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Correct all scores by a logistic fit on the labelled orders, and store them as `calibrated_scores`."""
     inputs, output = Inputs(spark, input_dir), Workspace(spark, output_dir)
@@ -47,6 +50,7 @@ def expected_f1_curve(spark: SparkSession, input_dir: str) -> DataFrame:
     return f1_baskets.expected_f1_curve(Inputs(spark, input_dir).main_scores)
 
 
+@short_lived_scratch()
 def expected_f1_baskets(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Choose each order's basket of greatest expected F1, and report how many rows were not usable scores."""
     delivered, output = Inputs(spark, input_dir).main_scores, Workspace(spark, output_dir)
@@ -54,6 +58,7 @@ def expected_f1_baskets(spark: SparkSession, input_dir: str, output_dir: str | N
     return save_baskets(output, f1_baskets.optimal_baskets(delivered).select(*BASKET_COLUMNS))
 
 
+@short_lived_scratch()
 def blended_baskets(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, main_weight: float = 0.5
 ) -> DataFrame:

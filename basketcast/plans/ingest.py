@@ -1,22 +1,33 @@
-"""Load delivered CSV files, and merge new data into stored tables."""
+"""Load delivered CSV files, and merge new data into stored tables.
+
+Deliveries are real files in the subfolders `orders`, `lines` and `products`. Where the input folder has no
+such subfolder, the loaders take the files' lines from its table `csv_rows`.
+"""
 
 from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketcast.functions.columns import named
 from basketcast.operators import merges
 from basketcast.operators.history import PAIR
 from basketcast.session import run_together
+from basketcast.sources import files
 from basketcast.sources.deliveries import (
     LINE_FILES,
     ORDER_FILES,
     PRODUCT_FILES,
     DeliveryFormat,
+    ParsedDelivery,
     delivered_files,
     parse_delivery,
+    read_delivery_folder,
 )
 from basketcast.sources.inputs import Inputs
 from basketcast.sources.keyed_table import KeyedTable
+from basketcast.sources.schemas import TABLE_KEYS
+from basketcast.sources.scratch import materialize_result, short_lived_scratch
 from basketcast.sources.workspace import Workspace
 
 
@@ -41,6 +52,7 @@ def load_catalog_csv(spark: SparkSession, input_dir: str, output_dir: str | None
     return _load(inputs, Workspace(spark, output_dir), PRODUCT_FILES, "catalog", with_names)
 
 
+@short_lived_scratch()
 def merge_order_deliveries(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert late, corrected and new orders into the stored `order_table`, and say what became of each order.
 
@@ -49,20 +61,41 @@ def merge_order_deliveries(spark: SparkSession, input_dir: str, output_dir: str
     """
     inputs, output = Inputs(spark, input_dir), Workspace(spark, output_dir)
     table = KeyedTable(spark, output.path("order_table"), ["order_id"])
-    quarantine = KeyedTable(spark, output.path("order_table_quarantine"), ["file_name", "line_no"])
-    delivery, _ = run_together(
-        spark,
-        lambda: parse_delivery(delivered_files(inputs.csv_rows, ORDER_FILES), ORDER_FILES),
-        lambda: merges.store_orders(table, inputs.orders),
-    )
-    run_together(
-        spark,
-        lambda: quarantine.upsert(delivery.bad, merges.fingerprint(delivery.bad)),
-        lambda: merges.merge_orders(table, delivery.good),
-    )
+    delivery = parse_delivery(_delivered(inputs, ORDER_FILES), ORDER_FILES)
+    _merge(table, inputs.orders, delivery, output.path("order_table_quarantine"))
     return merges.order_outcomes(table.read(), inputs.orders)
 
 
+def csv_folder_ingest_run(
+    spark: SparkSession, input_dir: str, csv_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load a folder of CSV files into the stored orders, lines and catalog, and account for every file.
+
+    The first run copies the three tables from `input_dir` into the output folder, which any job can then
+    take as its input. Each table changes in one step, and loading a file again changes nothing. Bad records
+    go to `<table>_quarantine`. The counts of inserted and updated rows compare with `input_dir`.
+    """
+    inputs, output = Inputs(spark, input_dir), Workspace(spark, output_dir)
+    tables = [
+        ("basket_orders", ORDER_FILES, inputs.orders),
+        ("prior_lines", LINE_FILES, inputs.prior_lines),
+        ("products", PRODUCT_FILES, inputs.products),
+    ]
+
+    def load(name: str, kind: DeliveryFormat, original: DataFrame) -> DataFrame:
+        table = KeyedTable(spark, output.path(f"{name}.table"), TABLE_KEYS[name])
+        lines = read_delivery_folder(spark, csv_dir, kind)
+        delivery = parse_delivery(lines, kind)
+        winners = _merge(table, original, delivery, output.path(f"{name}_quarantine"))
+        accounts = merges.account_for_files(lines, delivery, merges.with_outcomes(winners, original, table.keys))
+        table_name, table_rows = named(table_name=f"'{name}'", table_rows=f"{table.read().count()}L")
+        return accounts.select("file_name", table_name, *accounts.columns[1:], table_rows)
+
+    loads = (partial(materialize_result, partial(load, *table)) for table in tables)
+    return reduce(DataFrame.union, run_together(spark, *loads))
+
+
+@short_lived_scratch()
 def merge_pair_stats(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fold the labelled orders, now complete, into the stored `pair_stats` without reading old lines again.
 
@@ -76,6 +109,7 @@ def merge_pair_stats(spark: SparkSession, input_dir: str, output_dir: str | None
     return merges.pair_outcomes(table.read(), batch)
 
 
+@short_lived_scratch()
 def _load(
     inputs: Inputs,
     output: Workspace,
@@ -83,6 +117,24 @@ def _load(
     name: str,
     enrich: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    delivery = parse_delivery(delivered_files(inputs.csv_rows, kind), kind)
+    delivery = parse_delivery(_delivered(inputs, kind), kind)
     good, _ = output.save_all(**{name: enrich(delivery.good), f"{name}_quarantine": delivery.bad})
     return good
+
+
+def _delivered(inputs: Inputs, kind: DeliveryFormat) -> DataFrame:
+    if files.exists(inputs.spark, f"{inputs.folder}/{kind.folder}"):
+        return read_delivery_folder(inputs.spark, inputs.folder, kind)
+    return delivered_files(inputs.csv_rows, kind)
+
+
+def _merge(table: KeyedTable, original: DataFrame, delivery: ParsedDelivery, quarantine_dir: str) -> DataFrame:
+    """Quarantine the bad records and upsert the good ones, of which the winners are returned."""
+    spark = original.sparkSession
+    quarantine = KeyedTable(spark, quarantine_dir, ["file_name", "line_no"])
+    run_together(
+        spark,
+        lambda: merges.start_table(table, original),
+        lambda: quarantine.upsert(delivery.bad, merges.fingerprint(delivery.bad)),
+    )
+    return merges.merge_records(table, delivery.good)

@@ -8,16 +8,18 @@ from basketcast.operators.history import LINE
 from basketcast.operators.scores import unusable_rows
 from basketcast.sources import schemas
 from basketcast.sources.inputs import Inputs
-from basketcast.sources.scratch import materialize
+from basketcast.sources.scratch import materialize, short_lived_scratch
 from basketcast.sources.workspace import Workspace
 
 
+@short_lived_scratch()
 def validate_orders(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Report, as `faulty_users`, whose orders have holes, repeated numbers, wrong gaps or no single final target."""
     report = quality.faulty_order_series(Inputs(spark, input_dir).orders)
     return Workspace(spark, output_dir).save("faulty_users", report)
 
 
+@short_lived_scratch()
 def validate_order_lines(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine order lines that are repeated, point at nothing or break the cart's numbering.
 

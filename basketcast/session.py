@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -50,8 +51,8 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent actions at once, so that one fills the cores another leaves idle.
 
     Results come back in the order of `actions`. The threads inherit the caller's job group, so
-    cancelling the caller cancels them too.
+    cancelling the caller cancels them too, and their intermediate tables last as long as the caller's.
     """
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

@@ -11,12 +11,13 @@ from functools import reduce
 from operator import and_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from basketcast.functions.columns import named
-from basketcast.sources import schemas
+from basketcast.sources import files, schemas
+from basketcast.sources.literals import small_table
 from basketcast.sources.scratch import materialize
 
 # The text that a field may hold. The digit limits keep every match within the range of its type.
@@ -76,10 +77,26 @@ def delivered_files(csv_rows: DataFrame, kind: DeliveryFormat) -> DataFrame:
     return csv_rows.where(F.col("file_name").startswith(kind.folder))
 
 
+def read_delivery_folder(spark: SparkSession, folder: str, kind: DeliveryFormat) -> DataFrame:
+    """`delivered_files` from real UTF-8 files, which lie in the subfolder of `kind` and are named from `folder` down.
+
+    Every file also gets a null line 0, so that even one without a byte is accounted for.
+    """
+    path = f"{folder}/{kind.folder}"
+    if not files.exists(spark, path):
+        return small_table(spark, [], schemas.CSV_ROWS.toDDL())
+    text = spark.read.text(path, recursiveFileLookup=True)
+    listed = [{"file_name": address, "line_no": 0} for address in text.inputFiles()]
+    lines = number_lines(text_lines(text)).unionByName(small_table(spark, listed, schemas.CSV_ROWS.toDDL()))
+    own_part = f"replace(substring_index(file_name, '/{kind.folder}', -1), '+', '%2B')"
+    return lines.withColumn("file_name", F.expr(f"concat('{kind.folder}', url_decode({own_part}))"))
+
+
 def parse_delivery(csv_rows: DataFrame, kind: DeliveryFormat) -> ParsedDelivery:
     """Split the records into typed good rows, and bad rows with their text and a `reason`.
 
     Line 1 of a file is its header; every later line that is neither null nor empty is a record.
+    The records are parsed once, into an intermediate table that both results read.
     """
     records = (
         csv_rows.where("line_no > 1 AND line != ''")
@@ -94,10 +111,11 @@ def parse_delivery(csv_rows: DataFrame, kind: DeliveryFormat) -> ParsedDelivery:
     )
     for name, pattern in kind.patterns.items():
         reason = reason.when(~F.col(name).rlike(rf"\A(?:{pattern})\z"), f"invalid {name}")
-    checked = records.withColumn("reason", reason)
     typed = {field.name: F.expr(f"nullif({field.name}, '')").try_cast(field.dataType) for field in kind.schema}
+    columns = ["file_name", "line_no", "reason", *named(**typed, line="IF(reason IS NULL, NULL, line)")]
+    checked = materialize(records.withColumn("reason", reason).select(*columns))
     return ParsedDelivery(
-        good=checked.where("reason IS NULL").select("file_name", "line_no", *named(**typed)),
+        good=checked.where("reason IS NULL").select("file_name", "line_no", *typed),
         bad=checked.where("reason IS NOT NULL").select("file_name", "line_no", "line", "reason"),
     )
 

@@ -1,5 +1,6 @@
 """The raw tables in an input folder."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,15 +8,16 @@ from pyspark.sql.types import StructType
 
 from basketcast.sources import files, schemas
 from basketcast.sources.csv_tables import read_csv_by_name
+from basketcast.sources.keyed_table import KeyedTable
 
 TABLE_SETTING = "spark.basketcast.table"
 
 
-def read_table(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
-    """Open a table, as CSV if its name says so and else as Parquet, and check it against its declared schema."""
+def read_table(spark: SparkSession, path: str, declared: StructType, keys: Sequence[str] = ()) -> DataFrame:
+    """Open a table, as Parquet unless its name ends in `.csv` or `.table`, and check it against its declared schema."""
     if path.endswith(".csv"):
         return read_csv_by_name(spark, path, declared)
-    table = spark.read.parquet(path)
+    table = KeyedTable(spark, path, keys).read() if path.endswith(".table") else spark.read.parquet(path)
     schemas.check_schema(path, table.schema, declared)
     return table.selectExpr(*declared.names)
 
@@ -23,8 +25,8 @@ def read_table(spark: SparkSession, path: str, declared: StructType) -> DataFram
 class Inputs:
     """Opens and checks each table on first use, so a job needs only the tables that it reads.
 
-    A table is `<name>.parquet` or `<name>.csv` in the folder. The setting `spark.basketcast.table.<name>`
-    points to another path instead, such as a table that an earlier job has stored.
+    A table is `<name>.parquet`, `<name>.csv` or the `KeyedTable` `<name>.table` in the folder. The setting
+    `spark.basketcast.table.<name>` points to another path instead, such as a table that an earlier job has stored.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -40,11 +42,11 @@ class Inputs:
 
     def _read(self, name: str, declared: StructType) -> DataFrame:
         elsewhere = self.spark.conf.get(f"{TABLE_SETTING}.{name}", None)
-        places = [elsewhere] if elsewhere else [f"{self.folder}/{name}.parquet", f"{self.folder}/{name}.csv"]
+        places = [elsewhere] if elsewhere else [f"{self.folder}/{name}.{kind}" for kind in ("parquet", "csv", "table")]
         for path in places:
             if files.exists(self.spark, path):
                 self._paths[name] = path
-                return read_table(self.spark, path, declared)
+                return read_table(self.spark, path, declared, schemas.TABLE_KEYS.get(name, ()))
         raise FileNotFoundError(f"there is no {' or '.join(places)}")
 
     @cached_property

@@ -36,6 +36,7 @@ class KeyedTable:
     never in between. The folder names double as the record of which batches were applied. Every
     `snapshot_every` versions the whole table is written anew, which bounds what a reader merges.
     The files of older versions may then be removed, but not their folders. There must be one writer at a time.
+    Without `keys`, no row replaces another and the table only grows.
     """
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], snapshot_every: int = 50):
@@ -80,8 +81,8 @@ class KeyedTable:
 
     def _newest(self, versions: list[DataFrame]) -> DataFrame:
         snapshot, *later = versions
-        if not later:
-            return snapshot
+        if not later or not self.keys:
+            return reduce(DataFrame.unionByName, versions)
         changes = reduce(DataFrame.unionByName, (rows.withColumn("_age", F.lit(-n)) for n, rows in enumerate(later)))
         untouched = snapshot.join(changes.select(*self.keys), self.keys, "left_anti")
         if len(later) > 1:

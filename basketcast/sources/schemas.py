@@ -40,6 +40,9 @@ SCORES = _schema(order_id=LongType(), product_id=LongType(), prediction=DoubleTy
 VECTORS = _schema(product_id=LongType(), embedding=ArrayType(FloatType()))
 CSV_ROWS = _schema(file_name=StringType(), line_no=LongType(), line=StringType())
 
+# The keys of the tables that deliveries update.
+TABLE_KEYS = {"basket_orders": ["order_id"], "prior_lines": ["order_id", "product_id"], "products": ["product_id"]}
+
 
 def check_schema(table: str, found: StructType, declared: StructType) -> None:
     """Raise `SchemaError` unless `found` has every declared column with its type. Extra columns are fine."""

@@ -27,7 +27,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="basketcast-")
+        folder = f"{tempfile.gettempdir()}/basketcast-{uuid.uuid4().hex}"
+        files.make_temporary_folder(spark, folder)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -39,7 +40,7 @@ def fresh_path(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Compute `rows` once, into a Parquet table that lasts as long as the application.
+    """Compute `rows` once, into a Parquet table that lasts until the application or `short_lived_scratch` ends.
 
     Besides cutting the lineage, this tells Spark the table's true size. A later join broadcasts it
     only if it is really small, and otherwise shuffles it in a way that lets hot keys be split.
@@ -66,7 +67,7 @@ def _store(rows: DataFrame, owner: ExitStack | None, partition_by: str | None =
 
 @contextmanager
 def short_lived_scratch() -> Iterator[None]:
-    """Remove what this thread materializes in the block when the block ends. Streams need this, as they never end."""
+    """Remove what a block or a decorated job materializes when it ends. Its result must be stored by then."""
     with ExitStack() as clean_up:
         clean_up.callback(_clean_up.reset, _clean_up.set(clean_up))
         yield

@@ -63,7 +63,7 @@ class Workspace:
         description = json.loads(files.read_text(self.spark, self.path(f"{name}/{_DESCRIPTION_FILE}")))
         return self._open(name, description["format"], StructType.fromJson(description["schema"]))
 
-    def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def stage(self, name: str, build: Callable[[], DataFrame], as_csv: bool = False) -> DataFrame:
         """The stored table `name`; `build` is called only if no earlier run has finished it.
 
         The intermediate tables that `build` makes are removed as soon as its result is stored.
@@ -72,21 +72,25 @@ class Workspace:
             log.info("keeping %s", self.path(name))
             return self.load(name)
         with short_lived_scratch():
-            return self.save(name, build())
+            return (self.save_csv if as_csv else self.save)(name, build())
 
     def report(self, name: str, **figures: Any) -> None:
         """Log a few figures and store them as `<name>.json`."""
         log.info("%s: %s", name, figures)
         self.publish(f"{name}.json", lambda path: files.write_text(self.spark, path, json.dumps(figures) + "\n"))
 
+    def stage_report(self, name: str, measure: Callable[[], dict[str, Any]]) -> dict[str, Any]:
+        """The stored report `name`; `measure` is called only if no earlier run has made it."""
+        if not self.has(f"{name}.json"):
+            self.report(name, **measure())
+        return self.read_report(name)
+
     def read_report(self, name: str) -> dict[str, Any]:
         return json.loads(files.read_text(self.spark, self.path(f"{name}.json")))
 
     def resume(self, name: str, **arguments: Any) -> None:
         """Record a resumable run's arguments, and refuse to carry on a run that had other ones."""
-        if not self.has(f"{name}.json"):
-            self.report(name, **arguments)
-        elif (recorded := self.read_report(name)) != arguments:
+        if (recorded := self.stage_report(name, lambda: arguments)) != arguments:
             raise ValueError(f"{self.root} belongs to a run with {recorded}, not {arguments}")
 
     def _save(self, name: str, rows: DataFrame, file_format: str, write: Callable[[str], None]) -> DataFrame:

@@ -1,5 +1,7 @@
 """Loading delivered CSV files, and merging them into stored tables. The spoilt lines are made up."""
 
+from pathlib import Path
+
 import pytest
 
 from basketcast.operators import merges
@@ -9,10 +11,55 @@ from basketcast.sources import schemas
 from basketcast.sources.deliveries import ORDER_FILES, number_lines, parse_delivery, text_lines
 from basketcast.sources.inputs import Inputs
 from basketcast.sources.keyed_table import KeyedTable
+from basketcast.sources.workspace import Workspace
 from tests.comparing import assert_same_rows, by_key
 from tests.tables import HAND_SIZED, ODD_FILES, csv_rows, frame, write_tables
 
 
+def write_files(folder: Path, files: dict[str, list[str | None]]) -> str:
+    for name, lines in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text("".join(f"{line or ''}\n" for line in lines), encoding="utf-8")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [(ingest.load_orders_csv, "orders"), (ingest.load_order_lines_csv, "lines"), (ingest.load_catalog_csv, "catalog")],
+)
+def test_files_on_disk_load_as_their_rows_do(spark, tmp_path, output, job, table):
+    from_rows = job(spark, write_tables(tmp_path / "rows", csv_rows=csv_rows(ODD_FILES)), output.root)
+    write_tables(tmp_path / "files")
+    other = Workspace(spark)
+    assert_same_rows(job(spark, write_files(tmp_path / "files", ODD_FILES), other.root), from_rows)
+    assert_same_rows(other.load(f"{table}_quarantine"), output.load(f"{table}_quarantine"))
+
+
+def test_a_folder_updates_the_stored_tables_once_and_every_file_is_accounted_for(spark, tmp_path, output):
+    tables = {**HAND_SIZED, "prior_lines": [*HAND_SIZED["prior_lines"], (101, 11, 1, 0), (105, 10, 1, 0)]}
+    orders, lines = (",".join(schema.names) for schema in (schemas.ORDERS, schemas.LINES))
+    delivered = {
+        "orders/1.csv": [orders, "105,1,prior,1,0,23,", "101,9,prior,2,0,8,7", "", "oops"],
+        "orders/2 é+%41.csv": [orders, "101,1,prior,2,0,8,9", "400,4,test,1,0,0,"],
+        "orders/3.csv": [],
+        "lines/1.csv": [lines, "101,11,5,0", "400,30,1,0", "400,30,1,0"],
+    }
+    folders = write_tables(tmp_path / "tables", **tables), write_files(tmp_path / "csv", delivered), output.root
+    for _ in range(2):
+        assert sorted(ingest.csv_folder_ingest_run(spark, *folders).collect()) == [
+            ("lines/1.csv", "prior_lines", 0, 1, 1, 1, 0, 15),
+            ("orders/1.csv", "basket_orders", 1, 1, 0, 0, 1, 11),
+            ("orders/2 é+%41.csv", "basket_orders", 0, 0, 1, 1, 0, 11),
+            ("orders/3.csv", "basket_orders", 0, 0, 0, 0, 0, 11),
+        ]
+    stored = Inputs(spark, output.root)
+    untouched = [line for line in tables["prior_lines"] if line[:2] != (101, 11)]
+    assert sorted(stored.prior_lines.collect()) == sorted([*untouched, (101, 11, 5, 0), (400, 30, 1, 0)])
+    assert (by_key(stored.orders, "order_id")[101].days_since_prior_order, stored.products.count()) == (9, 5)
+    quarantine = KeyedTable(spark, output.path("basket_orders_quarantine"), []).read()
+    assert quarantine.collect() == [("orders/1.csv", 5, "oops", "wrong number of fields")]
+
+
 @pytest.mark.parametrize(
     ("job", "table", "folder"),
     [
@@ -65,10 +112,10 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, configu
 def test_merging_files_one_by_one_equals_merging_them_at_once(spark, odd_dir, tmp_path, sequence):
     inputs = Inputs(spark, odd_dir)
     table = KeyedTable(spark, str(tmp_path), ["order_id"])
-    merges.store_orders(table, inputs.orders)
+    merges.start_table(table, inputs.orders)
     for number in sequence:
         one_file = inputs.csv_rows.where(f"file_name = 'orders/{number}.csv'")
-        merges.merge_orders(table, parse_delivery(one_file, ORDER_FILES).good)
+        merges.merge_records(table, parse_delivery(one_file, ORDER_FILES).good)
     assert_same_rows(merges.order_outcomes(table.read(), inputs.orders), ingest.merge_order_deliveries(spark, odd_dir))
 
 
