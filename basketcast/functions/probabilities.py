@@ -4,6 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CLIP = 1e-6
+# For histograms of predictions. Clipped ones span 28 logits, which makes about 3,500 bins.
+BINS_PER_LOGIT = 128
 
 
 def is_probability(column: str = "prediction") -> Column:

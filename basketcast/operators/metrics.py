@@ -8,14 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketcast.functions.columns import named
-from basketcast.functions.probabilities import clipped, log_loss, logit
+from basketcast.functions.probabilities import BINS_PER_LOGIT, clipped, log_loss, logit
 from basketcast.sources.scratch import materialize
 
 OUTCOMES = {"n_positive": "count_if(label = 1)", "n_negative": "count_if(label = 0)"}
 AUC_TOLERANCE = 0.001
 
-# Clipped predictions span 28 logits, which makes about 3,500 bins.
-_BINS_PER_LOGIT = 128
 _TOTALS = {name: f"sum({name})" for name in (*OUTCOMES, "loss_sum")}
 _PAIRS = "double(n_positive) * n_negative"
 _QUALITY = {
@@ -69,9 +67,13 @@ def binned_quality(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
     Only pairs that share a bin can be miscounted, which gives `auc_error`, a firm bound on the error.
     """
+    return histogram_quality(_tally(scored, by, F.floor(logit(clipped("prediction")) * BINS_PER_LOGIT)), by)
+
+
+def histogram_quality(bins: DataFrame, by: Sequence[str]) -> DataFrame:
+    """`binned_quality` from one row per bin `value`: its `OUTCOMES`, `loss_sum`, and whether it is `all_tied`."""
     return (
-        _tally(scored, by, F.floor(logit(clipped("prediction")) * _BINS_PER_LOGIT))
-        .withColumn("wins", _wins(by, "value", tie=0.5))
+        bins.withColumn("wins", _wins(by, "value", tie=0.5))
         .groupBy(*by)
         .agg(*named(**_TOTALS, wins="sum(wins)", unsure=f"sum(IF(all_tied, 0, {_PAIRS} / 2))"))
         .select(*by, *OUTCOMES, *named(**_QUALITY, auc_error=f"nvl(try_divide(unsure, {_PAIRS}), 0)"))
@@ -103,26 +105,34 @@ def calibration(scored: DataFrame, by: Sequence[str], bins: int = 10) -> DataFra
     )
 
 
-def realised_f1(baskets: DataFrame, train_lines: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The mean F1 that baskets (`product_ids`, `with_none`) reach on the labelled orders.
+def basket_items(rows: DataFrame, chosen: Column) -> DataFrame:
+    """Each order's distinct `chosen` products as rows, or one row with a null `product_id`, None, if it has none."""
+    empty = rows.groupBy("order_id").agg(F.bool_or(chosen).alias("filled")).where("NOT filled").select("order_id")
+    return rows.where(chosen).select("order_id", "product_id").distinct().unionByName(empty, allowMissingColumns=True)
+
 
-    An order's truth is its reordered products, or the single item None if it has none.
+def order_f1(items: DataFrame, train_lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The `f1` that `basket_items` reach on each labelled order, with their `n_items` and `n_products`.
+
+    An order's truth is its reordered products, or None. Hits are counted by a join, so an order may have any size.
     """
-    truth = train_lines.groupBy("order_id").agg(*named(truth="collect_set(IF(reordered = 1, product_id, NULL))"))
-    shared = "size(array_intersect(product_ids, truth)) + int(with_none AND size(truth) = 0)"
-    sizes = "size(product_ids) + int(with_none) + greatest(size(truth), 1)"
+    truth = materialize(basket_items(train_lines, F.col("reordered") == 1))
+    same_item = F.expr("order_id = true_order AND product_id <=> true_product")
     return (
-        baskets.join(truth, "order_id")
-        .groupBy(*by)
-        .agg(
-            *named(
-                n_orders="count(*)",
-                mean_f1=f"avg(2 * ({shared}) / ({sizes}))",
-                mean_products="avg(size(product_ids))",
-                n_none="count_if(with_none)",
-            )
-        )
+        items.join(truth.toDF("true_order", "true_product"), same_item, "left")
+        .groupBy(*by, "order_id")
+        .agg(*named(n_items="count(*)", n_products="count(product_id)", n_hits="count(true_order)"))
+        .join(truth.groupBy("order_id").agg(*named(n_true="count(*)")), "order_id")
+        .withColumn("f1", F.expr("2 * n_hits / (n_items + n_true)"))
+    )
+
+
+def realised_f1(items: DataFrame, train_lines: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The mean of `order_f1`, the mean basket size, and how many baskets hold None."""
+    figures = named(
+        n_orders="count(*)", mean_f1="avg(f1)", mean_products="avg(n_products)", n_none="sum(n_items - n_products)"
     )
+    return order_f1(items, train_lines, by).groupBy(*by).agg(*figures)
 
 
 def _tally(scored: DataFrame, by: Sequence[str], value: Column) -> DataFrame:

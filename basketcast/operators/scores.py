@@ -51,11 +51,8 @@ def of_labelled_orders(rows: DataFrame, train_lines: DataFrame, labelled: bool =
 
 
 def with_label(models: Mapping[str, DataFrame], train_lines: DataFrame) -> DataFrame:
-    """For every key that is scored or bought: its `label`, and each model's usable prediction under its name.
-
-    The label means something only for the rows `of_labelled_orders`.
-    """
-    usable = {name: usable_rows(scores) for name, scores in models.items()}
+    """For every scored or bought key of a labelled order: its `label`, and each model's usable prediction."""
+    usable = {name: of_labelled_orders(usable_rows(scores), train_lines) for name, scores in models.items()}
     bought = train_lines.select(*LINE, *named(prediction="1D"))
     return _side_by_side({**usable, "label": bought}).withColumn("label", F.expr("int(label IS NOT NULL)"))
 
@@ -63,7 +60,7 @@ def with_label(models: Mapping[str, DataFrame], train_lines: DataFrame) -> DataF
 def labelled_scores(models: Mapping[str, DataFrame], train_lines: DataFrame) -> DataFrame:
     """The usable scores of the labelled orders, with `model` and `label`."""
     entries = ", ".join(f"struct('{name}' AS model, {name} AS prediction)" for name in models)
-    rows = of_labelled_orders(with_label(models, train_lines), train_lines)
+    rows = with_label(models, train_lines)
     return rows.selectExpr(*LINE, "label", f"inline(array({entries}))").where("prediction IS NOT NULL")
 
 

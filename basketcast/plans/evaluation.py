@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from basketcast.models import corrections
 from basketcast.operators import metrics, threshold_baskets
-from basketcast.operators.f1_baskets import optimal_baskets
+from basketcast.operators.f1_baskets import optimal_basket_items
 from basketcast.operators.history import with_catalog
-from basketcast.operators.scores import labelled_scores, of_labelled_orders, with_label
+from basketcast.operators.scores import labelled_scores, with_label
 from basketcast.sources.inputs import Inputs
 from basketcast.sources.literals import small_table
 from basketcast.sources.scratch import materialize
@@ -69,7 +69,7 @@ def score_calibration(spark: SparkSession, input_dir: str, bins: int = 10) -> Da
 def fit_blend_weight(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the weight of the main model that gives the blend of both its lowest log loss."""
     inputs = Inputs(spark, input_dir)
-    scored = of_labelled_orders(with_label(inputs.models, inputs.train_lines), inputs.train_lines)
+    scored = with_label(inputs.models, inputs.train_lines)
     schema = "n_scores long, main_weight double, log_loss double, even_log_loss double"
     return small_table(spark, [corrections.fit_blend_weight(scored, "main", "second")._asdict()], schema)
 
@@ -79,11 +79,10 @@ def decision_rule_comparison(spark: SparkSession, input_dir: str) -> DataFrame:
     inputs = Inputs(spark, input_dir)
     scored = materialize(_main_scores(inputs))
     tuned = threshold_baskets.tune_threshold(scored)
-    by_threshold = threshold_baskets.threshold_baskets(scored, tuned.threshold).withColumn("rule", F.lit("threshold"))
-    by_expectation = optimal_baskets(scored).withColumn("rule", F.lit("expected_f1"))
-    columns = ["rule", "order_id", "product_ids", "with_none"]
-    baskets = by_threshold.select(*columns).union(by_expectation.select(*columns))
-    return metrics.realised_f1(baskets, inputs.train_lines, ["rule"])
+    by_threshold = metrics.basket_items(scored, F.col("prediction") > tuned.threshold)
+    by_expectation = optimal_basket_items(scored).withColumn("rule", F.lit("expected_f1"))
+    items = by_threshold.withColumn("rule", F.lit("threshold")).unionByName(by_expectation)
+    return metrics.realised_f1(items, inputs.train_lines, ["rule"])
 
 
 def _main_scores(inputs: Inputs) -> DataFrame:

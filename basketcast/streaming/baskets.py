@@ -1,42 +1,38 @@
-"""Baskets that are completed and chosen as their parts arrive. An order's state is its basket so far."""
+"""Baskets that are completed and chosen as their parts arrive. Each part is kept as a row of its own."""
 
 from pyspark.sql import DataFrame
 
 from basketcast.functions.columns import named
-from basketcast.operators.f1_baskets import BASKET_COLUMNS, baskets_from_lists, score_list
+from basketcast.operators.f1_baskets import BASKET_COLUMNS, optimal_baskets
 from basketcast.operators.scores import usable_rows
 from basketcast.operators.sequences import cart_list
 from basketcast.sources.workspace import Workspace
-from basketcast.streaming.live_table import LiveTable, upsert_changes
+from basketcast.streaming.live_table import LiveTable, recompute_groups
 
 
 def assemble_baskets(orders: DataFrame, lines: DataFrame, output: Workspace, interval: str | None = None) -> LiveTable:
     """Keep `baskets`: every order that both streams have brought, with its products in cart order.
 
-    The streams are united and aggregated by order, which needs one state row per order. A
-    stream-to-stream join would keep every line twice and could not update a basket.
+    The streams are united and grouped by order. A stream-to-stream join could not update a basket.
     """
-    parts = lines.unionByName(orders.select("order_id", "user_id", "order_number"), allowMissingColumns=True)
-    baskets = (
-        parts.groupBy("order_id")
-        .agg(
-            *named(
-                user_id="max(user_id)",
-                order_number="max(order_number)",
-                products=cart_list(),
-                n_reordered="sum(reordered)",
-            )
+
+    def assemble(parts: DataFrame) -> DataFrame:
+        basket = named(
+            user_id="max(user_id)", order_number="max(order_number)", products=cart_list(), n_reordered="sum(reordered)"
         )
-        .where("user_id IS NOT NULL AND n_reordered IS NOT NULL")
-    )
-    return upsert_changes(baskets, output, "baskets", ["order_id"], interval)
+        return parts.groupBy("order_id").agg(*basket).where("user_id IS NOT NULL AND n_reordered IS NOT NULL")
+
+    parts = lines.unionByName(orders.select("order_id", "user_id", "order_number"), allowMissingColumns=True)
+    return recompute_groups(parts, output, "baskets", "order_id", interval, assemble)
 
 
 def maintain_f1_baskets(scores: DataFrame, output: Workspace, interval: str | None = None) -> LiveTable:
-    """Keep `f1_baskets`: each order's basket of greatest expected F1, chosen anew whenever it gets a score."""
+    """Keep `f1_baskets`: each order's basket of greatest expected F1, chosen anew whenever it gets a score.
+
+    An oversized order is split over tasks, exactly as in the batch job.
+    """
 
-    def finish(changed: DataFrame, batch: str) -> DataFrame:
-        return baskets_from_lists(changed).select(*BASKET_COLUMNS)
+    def choose(rows: DataFrame) -> DataFrame:
+        return optimal_baskets(rows).select(*BASKET_COLUMNS)
 
-    lists = usable_rows(scores).groupBy("order_id").agg(score_list())
-    return upsert_changes(lists, output, "f1_baskets", ["order_id"], interval, finish)
+    return recompute_groups(usable_rows(scores), output, "f1_baskets", "order_id", interval, choose)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from pyspark.sql.types import StructType
 
 from basketcast.sources.keyed_table import KeyedTable
-from basketcast.sources.scratch import short_lived_scratch
+from basketcast.sources.scratch import materialize, short_lived_scratch
 from basketcast.sources.workspace import Workspace
 
 
@@ -89,3 +89,31 @@ def upsert_changes(
 
     query = resumable(aggregate, output, name, interval).outputMode("update").foreachBatch(store).start()
     return LiveTable([query], read)
+
+
+def recompute_groups(
+    stream: DataFrame,
+    output: Workspace,
+    name: str,
+    key: str,
+    interval: str | None,
+    compute: Callable[[DataFrame], DataFrame],
+) -> LiveTable:
+    """Keep the `KeyedTable` `name` equal to a batch operator, `compute`, which makes at most one row per `key`.
+
+    This is for results that need all rows of a group. Those are kept as plain rows in `<name>_input`, not
+    as streaming state, and each batch runs the groups that it touched through the operator again.
+    """
+    spark = output.spark
+    received, table = KeyedTable(spark, output.path(f"{name}_input"), []), KeyedTable(spark, output.path(name), [key])
+
+    @short_lived_scratch()
+    def store(rows: DataFrame, number: int) -> None:
+        received.upsert(rows, f"batch{number}")
+        touched = materialize(rows.select(key).distinct())
+        table.upsert(compute(materialize(received.lookup(touched, [key]))), f"batch{number}")
+
+    def read() -> DataFrame:
+        return table.read() if table.batches() else compute(spark.createDataFrame([], stream.schema))
+
+    return LiveTable([resumable(stream, output, name, interval).foreachBatch(store).start()], read)

@@ -58,6 +58,7 @@ def test_only_oversized_groups_are_split(spark, configure, oversized):
         ("feature_matrix_b", 15),
         ("expected_f1_curve", 3),
         ("baskets_with_history_none", 3),
+        ("decision_rule_comparison", 3),
     ],
 )
 def test_jobs_match_sql_with_many_groups_split(spark, odd_dir, configure, job, limit):

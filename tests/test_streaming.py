@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from basketcast.operators.groups import DEFAULT_GROUP_LIMIT, GROUP_LIMIT_SETTING
 from basketcast.operators.history import with_catalog
 from basketcast.plans import embeddings, features_b, streams
 from basketcast.plans.sql import expand, expected_sql
@@ -158,20 +159,26 @@ def test_no_batch_shuffles_the_fixed_orders(spark, odd_dir, landing_dir, land, o
         assert above_the_cache.count("Exchange hashpartitioning(order_id") == 1
 
 
-def test_baskets_are_assembled_whichever_part_comes_first(spark, odd_dir, landing_dir, land, output):
+def test_baskets_are_assembled_whichever_part_comes_first(spark, odd_dir, landing_dir, land, output, crash_after):
     land("basket_orders", "orders", 0)
     land("prior_lines", "lines", 1, 2)
     early = streams.stream_basket_assembly(spark, landing_dir, output.root)
     land("basket_orders", "orders", 1, 2)
     land("prior_lines", "lines", 0)
+    crash_after(lambda: streams.stream_basket_assembly(spark, landing_dir, output.root), "batch1")
     baskets = streams.stream_basket_assembly(spark, landing_dir, output.root)
     reorders = Inputs(spark, odd_dir).prior_lines.groupBy("order_id").agg(F.sum("reordered").alias("n_reordered"))
     in_one_batch = embeddings.basket_sequences(spark, odd_dir).join(reorders, "order_id")
     assert_same_rows(baskets, in_one_batch.select(*baskets.columns))
     assert 0 < early.count() < baskets.count()
+    assert not list(Path(output.root).glob("_progress/*/state"))
 
 
-def test_f1_baskets_follow_their_scores(spark, odd_dir, landing_dir, land, output, crash_after):
+@pytest.mark.parametrize("limit", [DEFAULT_GROUP_LIMIT, 16])
+def test_f1_baskets_follow_their_scores(spark, odd_dir, landing_dir, land, output, crash_after, configure, limit):
+    """One order has over forty rows, so the small limit splits it."""
+    configure({GROUP_LIMIT_SETTING: limit})
+
     def job():
         return streams.stream_expected_f1_baskets(spark, landing_dir, output.root)
 
@@ -179,3 +186,4 @@ def test_f1_baskets_follow_their_scores(spark, odd_dir, landing_dir, land, outpu
     crash_after(job, "batch0")
     land("main_scores", "scores", 1)
     assert_same_rows(job(), run_sql(odd_dir, expected_sql("expected_f1_baskets")))
+    assert not list(Path(output.root).glob("_progress/*/state"))
