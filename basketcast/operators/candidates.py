@@ -39,7 +39,12 @@ def previous_products(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 def candidates(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Each target order with each of its user's previous products. A new product is never a candidate."""
-    return previous_products(orders, lines).join(target_orders(orders), "user_id").select(*LINE, "user_id", "eval_set")
+    return at_target_orders(previous_products(orders, lines), orders)
+
+
+def at_target_orders(pairs: DataFrame, orders: DataFrame) -> DataFrame:
+    """Offer each user and product pair at every target order of the user."""
+    return pairs.join(target_orders(orders), "user_id").select(*LINE, "user_id", "eval_set")
 
 
 def with_labels(rows: DataFrame, train_lines: DataFrame) -> DataFrame:
@@ -67,9 +72,9 @@ def with_last_order_labels(pairs: DataFrame, orders: DataFrame, train_lines: Dat
     )
 
 
-def labelled_pairs(orders: DataFrame, prior_lines: DataFrame, train_lines: DataFrame) -> DataFrame:
-    """Every product that a user has bought, at their last order and with its label: the rows of feature set A."""
-    pairs = with_last_order_labels(bought_pairs(orders, prior_lines), orders, train_lines)
+def labelled_pairs(orders: DataFrame, totals: DataFrame, train_lines: DataFrame) -> DataFrame:
+    """Every product that a user has in the `pair_totals`, at their last order and with its label: the rows of set A."""
+    pairs = with_last_order_labels(totals.select(*PAIR), orders, train_lines)
     return pairs.select(pair_key().alias("user_product_id"), *PAIR, "order_id", "label")
 
 

@@ -74,10 +74,20 @@ def purchase_history(orders: DataFrame, lines: DataFrame, products: DataFrame) -
     )
 
 
-def per_user(orders: DataFrame, lines: DataFrame, build: Callable[[DataFrame, Groups], DataFrame]) -> DataFrame:
-    """`by_group` over the orders of each user, where a user's size counts their lines as well."""
-    sizes = orders.join(order_sizes(lines), "order_id", "left").selectExpr("user_id", "nvl(order_size, 1) AS weight")
-    return by_group(orders, "user_id", build, sizes)
+def per_user(
+    orders: DataFrame,
+    lines: DataFrame,
+    build: Callable[[DataFrame, Groups], DataFrame],
+    totals: DataFrame | None = None,
+) -> DataFrame:
+    """`by_group` over the orders of each user, where a user's size counts their lines as well.
+
+    With stored `pair_totals`, the lines need not be read to learn those sizes.
+    """
+    if totals is None:
+        totals = orders.join(order_sizes(lines), "order_id").withColumnRenamed("order_size", "n_lines")
+    bought = totals.where("user_id IS NOT NULL").selectExpr("user_id", "n_lines AS weight")
+    return by_group(orders, "user_id", build, bought.union(orders.selectExpr("user_id", "1")))
 
 
 def sized_purchases(orders: DataFrame, lines: DataFrame, groups: Groups) -> DataFrame:

@@ -17,7 +17,7 @@ from basketcast.operators.history import LINE, ORDER_FEATURES, PAIR, order_featu
 from basketcast.operators.intervals import INTERVAL_FEATURES
 from basketcast.operators.pair_habits import PAIR_FEATURES, pair_features
 from basketcast.operators.pair_history import repurchase_features
-from basketcast.operators.products import PRODUCT_FEATURES, product_features, product_reorder_stats
+from basketcast.operators.products import PRODUCT_FEATURES, pair_totals, product_features, product_reorder_stats
 from basketcast.operators.users import USER_FEATURES, user_features
 from basketcast.operators.vectors import VECTOR_FEATURES, with_vector_features
 from basketcast.session import run_together
@@ -92,13 +92,14 @@ def feature_matrix_a(
     orders: DataFrame, prior_lines: DataFrame, train_lines: DataFrame, products: DataFrame
 ) -> DataFrame:
     """Every labelled pair with its user's `cohort` and the 82 `FEATURES_A`. A missing feature drops no row."""
+    totals = materialize(pair_totals(orders, prior_lines))
     pairs, per_product = run_together(
         orders.sparkSession,
-        lambda: pair_features(orders, prior_lines, products),
-        lambda: materialize(product_features(orders, prior_lines, products)),
+        lambda: pair_features(orders, prior_lines, products, totals),
+        lambda: materialize(product_features(totals, products)),
     )
     # Joins on the user come first, while the pairs are still partitioned by user.
-    pairs = pairs.join(splittable(user_features(orders, prior_lines, products)), "user_id", "left")
+    pairs = pairs.join(splittable(user_features(orders, totals, products)), "user_id", "left")
     matrix = with_last_order_labels(pairs, orders, train_lines).join(per_product, "product_id", "left")
     return matrix.selectExpr(*LINE, "user_id", "user_product_id", "cohort", "label", *FEATURES_A)
 
@@ -109,36 +110,35 @@ def feature_matrix_b(
     products: DataFrame,
     train_lines: DataFrame | None = None,
     vectors: DataFrame | None = None,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """Every candidate whose product has an aisle and a department, with the `SCALAR_FEATURES_B`.
 
-    `train_lines` adds the `label` and `vectors` the `VECTOR_FEATURES`, which are all 0 for a product
-    without a usable vector.
+    `train_lines` adds the `label` and `vectors` the `VECTOR_FEATURES`, which are all null for a product
+    without a usable vector. A caller that has stored the `pair_totals` can pass them as `totals`.
     """
-    pairs, per_product = _parts_b(orders, prior_lines, products, vectors)
+    totals = materialize(pair_totals(orders, prior_lines)) if totals is None else totals
+    pairs, per_product = run_together(
+        orders.sparkSession,
+        lambda: pair_columns_b(orders, prior_lines, products, totals),
+        lambda: _product_columns_b(totals, vectors),
+    )
     rows = pairs.join(target_orders(orders), "user_id")
     return _finish_b(rows if train_lines is None else with_labels(rows, train_lines), per_product)
 
 
+def pair_columns_b(orders: DataFrame, prior_lines: DataFrame, products: DataFrame, totals: DataFrame) -> DataFrame:
+    """The columns of matrix B that belong to a user and a product, the interval statistics among them."""
+    pairs = repurchase_features(orders, prior_lines, products, totals)
+    return pairs.select(*PAIR, *_CATEGORIES, *(name for name in pairs.columns if name in SCALAR_FEATURES_B))
+
+
 def feature_matrix_b_from_stages(
-    candidates: DataFrame,
-    intervals: DataFrame,
-    vectors: DataFrame,
-    orders: DataFrame,
-    prior_lines: DataFrame,
-    products: DataFrame,
+    candidates: DataFrame, pairs: DataFrame, totals: DataFrame, vectors: DataFrame, orders: DataFrame
 ) -> DataFrame:
-    """`feature_matrix_b` from labelled candidates and interval statistics that are already stored."""
-    pairs, per_product = _parts_b(orders, prior_lines, products, vectors)
-    rows = assemble(
-        candidates,
-        [
-            (order_features(target_orders(orders)), "order_id"),
-            (intervals.select(*PAIR, *INTERVAL_FEATURES), PAIR),
-            (pairs.drop(*INTERVAL_FEATURES), PAIR),
-        ],
-    )
-    return _finish_b(rows, per_product)
+    """`feature_matrix_b` from labelled candidates, `pair_columns_b` and `pair_totals` that are already stored."""
+    rows = assemble(candidates, [(order_features(target_orders(orders)), "order_id"), (pairs, PAIR)])
+    return _finish_b(rows, _product_columns_b(totals, vectors))
 
 
 def check_rows(matrix: DataFrame, candidates: DataFrame, products: DataFrame) -> DataFrame:
@@ -193,17 +193,10 @@ def profile_features(matrix: DataFrame, features: Sequence[str], by: str) -> Dat
     )
 
 
-def _parts_b(
-    orders: DataFrame, lines: DataFrame, products: DataFrame, vectors: DataFrame | None
-) -> tuple[DataFrame, DataFrame]:
-    """Set B's columns per pair and per product. The latter are stored, so that Spark knows their size."""
-    per_product = product_reorder_stats(orders, lines)
-    if vectors is not None:
-        per_product = with_vector_features(per_product, vectors, missing=0.0)
-    pairs, per_product = run_together(
-        orders.sparkSession, lambda: repurchase_features(orders, lines, products), lambda: materialize(per_product)
-    )
-    return pairs, per_product
+def _product_columns_b(totals: DataFrame, vectors: DataFrame | None) -> DataFrame:
+    """Set B's columns per product. They are stored, so that Spark knows their size."""
+    per_product = product_reorder_stats(totals)
+    return materialize(per_product if vectors is None else with_vector_features(per_product, vectors))
 
 
 def _finish_b(rows: DataFrame, per_product: DataFrame) -> DataFrame:

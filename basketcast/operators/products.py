@@ -1,6 +1,7 @@
 """Statistics per product, aisle and department.
 
-Lines are reduced to one row per product first, and categories are rolled up from those rows.
+Lines are reduced to `pair_totals` first, which spreads a staple over all its buyers. Products are rolled up
+from the pairs, and categories from the products.
 """
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from basketcast.functions.columns import named
 from basketcast.operators.history import CATEGORY_LEVELS, PAIR, by_level, purchases, with_catalog
+from basketcast.operators.intervals import BOUGHT_BEFORE
 from basketcast.sources.scratch import materialize
 
 _LEVELS = ("product", *CATEGORY_LEVELS)
@@ -42,9 +44,18 @@ _SUMS_OF_SUMS = {name: f"sum({name})" for name in _SUMS}
 _SKETCH_BITS = 14
 
 
-def product_reorder_stats(orders: DataFrame, lines: DataFrame) -> DataFrame:
+def pair_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Sums per user and product, and `bought_before`. Lines of unknown orders have no user and no timing.
+
+    A run stores this once. Its candidates, its user and product features and the size of each user
+    then follow without another look at the lines.
+    """
+    return lines.join(orders, "order_id", "left").groupBy(*PAIR).agg(*named(**_SUMS, **BOUGHT_BEFORE))
+
+
+def product_reorder_stats(totals: DataFrame) -> DataFrame:
     """Sales, buyers and repeat buyers of every product that has a line."""
-    return _product_totals(orders, lines).select(
+    return _product_totals(totals).select(
         "product_id",
         *named(
             prod_orders="n_lines",
@@ -58,9 +69,9 @@ def product_reorder_stats(orders: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def product_features(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+def product_features(totals: DataFrame, products: DataFrame) -> DataFrame:
     """The `PRODUCT_FEATURES` of every catalog product. One that was never bought keeps those of its categories."""
-    totals = materialize(with_catalog(_product_totals(orders, lines), products))
+    totals = materialize(with_catalog(_product_totals(totals), products))
     own = named(**_level_features("product"), nb_users="buyers", nb_users_reordered="repeat_buyers")
     features = products.join(totals.select("product_id", *own), "product_id", "left")
     for level in CATEGORY_LEVELS:
@@ -132,21 +143,10 @@ def approx_buyer_counts(orders: DataFrame, lines: DataFrame, products: DataFrame
     )
 
 
-def _product_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """`_SUMS` and exact buyer counts per product. Lines of unknown orders have no user and no timing.
-
-    Going through the user and product pairs spreads a staple over all its buyers, and makes the
-    distinct counts plain counts.
-    """
-    return (
-        lines.join(orders, "order_id", "left")
-        .groupBy(*PAIR)
-        .agg(*named(**_SUMS))
-        .groupBy("product_id")
-        .agg(
-            *named(**_SUMS_OF_SUMS, buyers="count(user_id)", repeat_buyers="count(IF(n_reorders > 0, user_id, NULL))")
-        )
-    )
+def _product_totals(totals: DataFrame) -> DataFrame:
+    """`_SUMS` and exact buyer counts per product. Over `pair_totals`, the distinct counts are plain counts."""
+    buyers = named(buyers="count(user_id)", repeat_buyers="count(IF(n_reorders > 0, user_id, NULL))")
+    return totals.groupBy("product_id").agg(*named(**_SUMS_OF_SUMS), *buyers)
 
 
 def _level_features(level: str) -> dict[str, str]:

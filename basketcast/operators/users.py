@@ -21,7 +21,7 @@ _RHYTHM = {
 }
 # The sets hold at most one entry per category, and save the shuffle that distinct counts would need.
 _BREADTH = {
-    "user_total_items": "sum(up_orders)",
+    "user_total_items": "sum(n_lines)",
     "user_total_distinct_items": "count(*)",
     "user_nb_aisles": "bigint(size(collect_set(aisle_id)))",
     "user_nb_department": "bigint(size(collect_set(department_id)))",
@@ -54,10 +54,10 @@ def pair_counts(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return purchases(orders, lines).groupBy(*PAIR).agg(*named(up_orders="count(*)", reordered_sum="sum(reordered)"))
 
 
-def user_features(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
-    """The `USER_FEATURES` of every user with a purchase: ordering rhythm, basket size and breadth."""
+def user_features(orders: DataFrame, totals: DataFrame, products: DataFrame) -> DataFrame:
+    """The `USER_FEATURES` of every user in the `pair_totals`: ordering rhythm, basket size and breadth."""
     rhythm = orders.groupBy("user_id").agg(*named(**_RHYTHM))
-    breadth = with_catalog(pair_counts(orders, lines), products).groupBy("user_id").agg(*named(**_BREADTH))
+    breadth = with_catalog(totals, products).groupBy("user_id").agg(*named(**_BREADTH))
     return rhythm.join(breadth, "user_id").select("*", *named(user_average_basket="user_total_items / user_nb_orders"))
 
 

@@ -22,10 +22,9 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return vectors.where(f"size(embedding) = {DIMENSIONS} AND {finite}").select("product_id", "embedding")
 
 
-def with_vector_features(rows: DataFrame, vectors: DataFrame, missing: float | None = None) -> DataFrame:
-    """Add the `VECTOR_FEATURES` of each row's product; all are `missing` where it has no usable vector."""
-    filler = "NULL" if missing is None else f"float({missing})"
-    values = {name: f"nvl(embedding[{place}], {filler})" for place, name in enumerate(VECTOR_FEATURES)}
+def with_vector_features(rows: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Add the `VECTOR_FEATURES` of each row's product; all are null where it has no usable vector."""
+    values = {name: f"embedding[{place}]" for place, name in enumerate(VECTOR_FEATURES)}
     return rows.join(usable_vectors(vectors), "product_id", "left").select("*", *named(**values)).drop("embedding")
 
 

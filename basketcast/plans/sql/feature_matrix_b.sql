@@ -7,7 +7,7 @@ WITH per_category AS ({user_category_products}), joined AS (
            a.n_reordered / user_orders AS aisle_reordered_ratio,
            d.n_products AS dep_products, d.n_reordered AS dep_reordered,
            d.n_reordered / user_orders AS dep_reordered_ratio,
-           coalesce(v.embedding, [CAST(0 AS FLOAT) FOR n IN range(32)]) AS e
+           v.embedding AS e
     FROM ({labelled_candidates}) c
     JOIN products p ON p.product_id = c.product_id
     JOIN basket_orders o ON o.order_id = c.order_id

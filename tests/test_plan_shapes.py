@@ -49,3 +49,17 @@ def test_top_candidates_are_cut_before_the_shuffle_by_order(spark, small_dir):
 def test_scans_read_only_the_columns_in_use(spark, small_dir):
     plan = final_plan(jobs()["product_reorder_stats"](spark, small_dir))
     assert "ReadSchema: struct<order_id:bigint,user_id:bigint>" in plan
+
+
+@pytest.mark.parametrize("job", ["feature_matrix_a", "feature_matrix_b", "feature_build_run"])
+def test_feature_runs_read_the_lines_at_most_twice(spark, hand_dir, monkeypatch, job):
+    lines, rows_read = Inputs(spark, hand_dir).prior_lines, spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(Inputs, "prior_lines", lines.mapInArrow(counted, lines.schema))
+    jobs()[job](spark, hand_dir).collect()
+    assert 0 < rows_read.value <= 2 * lines.count()

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from basketcast.plans import features_b
 from basketcast.sources import files, schemas
 from basketcast.sources.inputs import TABLE_SETTING, Inputs
 from basketcast.sources.keyed_table import KeyedTable
@@ -61,6 +62,15 @@ def test_short_lived_scratch_removes_only_its_own_tables(spark):
     assert lasting.count() == materialize(spark.range(3)).count() == 3
 
 
+def test_a_job_removes_its_scratch_once_its_result_is_stored(spark, hand_dir):
+    def scratch() -> list[str]:
+        return [name for name in files.list_names(spark, shared_folder(spark)) if "scratch" in name]
+
+    before = scratch()
+    matrix = features_b.feature_matrix_b(spark, hand_dir)
+    assert (scratch(), matrix.count()) == (before, 8)
+
+
 def test_only_a_local_session_may_do_without_a_shared_folder(spark, tmp_path, monkeypatch):
     chosen = []
     monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
