@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketcast.llm.bloom import BlockedBloomFilter
 from basketcast.llm.documents import WHITESPACE, document_key, keyed
 from basketcast.llm.skew import salted_join
 from basketcast.sources.scratch import materialize, materialize_result
@@ -38,8 +39,11 @@ def widespread_lines(occurrences: DataFrame, min_sites: int, sketch_bits: int =
     plausible = materialize(sketched.where(F.col("estimate") >= min_sites - doubt))
     is_certain = F.col("estimate") > min_sites + doubt
     near = plausible.where(~is_certain)
-    sites = occurrences.join(near, "line_hash", "left_semi").groupBy("line_hash")
-    confirmed = sites.agg(F.count_distinct("site").alias("n_sites")).where(F.col("n_sites") >= min_sites)
+    # A join here would send a hot line's occurrences to one task. A filter leaves them where they are.
+    short_hash = F.xxhash64("line_hash")
+    suspects = BlockedBloomFilter.build(near, short_hash).probe(occurrences, short_hash).where("possible")
+    counted = suspects.groupBy("line_hash").agg(F.count_distinct("site").alias("n_sites"))
+    confirmed = counted.where(F.col("n_sites") >= min_sites)
     return plausible.where(is_certain).unionByName(near.join(confirmed, "line_hash", "left_semi")).drop("estimate")
 
 
