@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,21 +43,21 @@ _MODULES = (
 )
 
 
-def jobs() -> dict[str, Job]:
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Job]:
     """Every job by name: the public functions of the plan modules that take a session first."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
         if "spark" in inspect.signature(function).parameters
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="basketcast", description="Predict each user's next basket with Spark.")
+def build_parser(modules: Sequence[ModuleType] = _MODULES) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="basketcast", description="Run one of these jobs on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         _, *parameters = inspect.signature(job).parameters.values()
@@ -70,9 +71,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def run(spark: SparkSession, job: str, **options) -> DataFrame:
+def run(spark: SparkSession, job: str, modules: Sequence[ModuleType] = _MODULES, **options) -> DataFrame:
     """Run a job by name. For one that stores nothing itself, `output_dir` receives its result."""
-    function = jobs()[job]
+    function = jobs(modules)[job]
     if _stores_its_result(function):
         return function(spark, **options)
     output_dir = options.pop("output_dir", None)
@@ -82,12 +83,12 @@ def run(spark: SparkSession, job: str, **options) -> DataFrame:
         return Workspace(spark, output_dir).save(job, function(spark, **options))
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
+    options = vars(build_parser(modules).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("basketcast").setLevel(logging.INFO)
     spark = build_session(f"basketcast {options['job']}", dict(options.pop("conf")))
-    run(spark, **options).show()
+    run(spark, modules=modules, **options).show()
 
 
 def _setting(text: str) -> tuple[str, str]:
