@@ -110,7 +110,8 @@ class AttentionModel:
         for first in range(0, len(order), per_step):
             chosen = order[first : first + per_step]
             span = spans[starts[chosen]].astype(np.intp)
-            yield Windows(documents[chosen], span[:, :-1], span[:, -stride:], np.arange(stride) < remaining[chosen, None])
+            real = np.arange(stride) < remaining[chosen, None]
+            yield Windows(documents[chosen], span[:, :-1], span[:, -stride:], real)
 
     def log_probabilities(self, windows: Windows) -> np.ndarray:
         """The natural logarithm of each target's probability after the inputs before it; 0 if it is not real."""

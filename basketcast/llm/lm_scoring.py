@@ -63,6 +63,7 @@ def score_documents(
     others = looked_up.agg(F.count("*").alias("n_other"), F.sum(F.log10(1 + F.col("n") / SMOOTHING)).alias("gain"))
     n_tokens = F.col("n_words") + 1
     unseen_token = math.log10(SMOOTHING / (train_tokens + SMOOTHING * (n_types + 1)))
+    gains = F.col("frequent_gain") + F.zeroifnull("gain") + _gain(n_ends)
     return (
         _with_scores(encoded, model)
         .join(others, "row", "left")
@@ -72,7 +73,7 @@ def score_documents(
             n_tokens.alias("n_tokens"),
             (F.col("n_frequent") + F.zeroifnull("n_other") + int(n_ends > 0)).alias("n_known"),
             F.lit(train_tokens).cast("long").alias("train_tokens"),
-            (n_tokens * unseen_token + F.col("frequent_gain") + F.zeroifnull("gain") + _gain(n_ends)).alias("base_score"),
+            (n_tokens * unseen_token + gains).alias("base_score"),
             "score",
         )
     )

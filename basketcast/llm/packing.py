@@ -23,7 +23,9 @@ _PIECES = pa.struct(
 )
 
 
-def cut_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS, end_id: int = 0) -> DataFrame:
+def cut_pieces(
+    documents: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS, end_id: int = 0
+) -> DataFrame:
     """(doc_id, piece, start, length, ids): each document's token ids and `end_id`, in pieces that fit a sequence.
 
     Only a document of over `capacity` ids is cut, and only its first piece may be shorter than that. `ids`

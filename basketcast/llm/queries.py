@@ -52,8 +52,9 @@ def language_predictions(spark: SparkSession, input_dir: str) -> DataFrame:
     return predicted.select("doc_id", "held_out", F.col("nearest.lang").alias("lang_pred"), "nearest.score")
 
 
-def url_verdicts(spark: SparkSession, input_dir: str, listed: DataFrame) -> DataFrame:
-    """Allow or block every page by `URL_RULES`, and else by the block list `listed`."""
+def url_verdicts(spark: SparkSession, input_dir: str, block_list: str) -> DataFrame:
+    """Allow or block every page by `URL_RULES`, and else by the text files at `block_list`, with one URL per line."""
+    listed = spark.read.text(block_list).toDF("url")
     return judge_urls(read_corpus_table(spark, input_dir, "pages"), listed, URL_RULES)
 
 

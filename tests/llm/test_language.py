@@ -50,7 +50,8 @@ def test_odd_rows_get_defined_results_and_held_out_labels_are_not_learned(spark,
 
 
 def test_the_filter_rejects_unknown_scripts_and_keeps_short_texts(spark):
-    profiles = LanguageProfiles.fit(frame(spark, [(n, prose(n, 500, lang), lang) for n, lang in enumerate(["aa", "bb"])]))
+    training = [(n, prose(n, 500, lang), lang) for n, lang in enumerate(["aa", "bb"])]
+    profiles = LanguageProfiles.fit(frame(spark, training))
     documents = frame(spark, list(enumerate([prose(7, 20), "Ge.", prose(8, 50, "cc"), "123", None])))
     assert unordered(keep_identified(documents, profiles)) == unordered(documents.where("doc_id < 2"))
 

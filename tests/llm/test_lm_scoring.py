@@ -37,7 +37,8 @@ def base_scores(rows) -> list[tuple]:
     tokens = [[*(row[1] or "").encode().lower().split(), "end"] for row in rows]
     counts = Counter(token for held, own in zip(is_held_out, tokens) if not held for token in own)
     total = counts.total()
-    log_share = {token: math.log10((counts[token] + 0.1) / (total + 0.1 * (len(counts) + 1))) for token in sum(tokens, [])}
+    smoothed_total = total + 0.1 * (len(counts) + 1)
+    log_share = {token: math.log10((counts[token] + 0.1) / smoothed_total) for own in tokens for token in own}
     return [
         (row[0], held, len(own), sum(token in counts for token in own), total, math.fsum(map(log_share.get, own)))
         for row, held, own in zip(rows, is_held_out, tokens)
@@ -89,7 +90,8 @@ def test_base_scores_match_brute_force(spark, small_dir):
 
 def test_odd_rows_and_words_beyond_the_broadcast_are_counted_exactly(spark):
     rows = [*odd_documents(), *((number, f"One kari unseen{number}") for number in range(30))]
-    assert_base_scores(score_documents(frame(spark, rows), tokenizer_file(BYTE_BPE), held_out(10), frequent_words=20), rows)
+    scored = score_documents(frame(spark, rows), tokenizer_file(BYTE_BPE), held_out(10), frequent_words=20)
+    assert_base_scores(scored, rows)
 
 
 def test_training_in_phases_learns_word_order_and_nothing_from_held_out_text(spark):
