@@ -5,6 +5,7 @@ tables. All but the last return the columns of `docs`, extra ones included, what
 repeated rows and empty tables get the results that the operators in `basketcast.llm` define.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from basketcast.llm.packing import cut_pieces, pack_pieces
 from basketcast.llm.simhash import drop_near_duplicates
 from basketcast.llm.subwords import BYTE_BPE
 from basketcast.llm.vocabularies import tokenizer_file
+from basketcast.session import build_session
 from basketcast.sources.workspace import Workspace
 
 
@@ -78,3 +80,15 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = output.stage(name, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("input_dir", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="receives one table per stage")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.input_dir, arguments.output_dir)
+
+
+if __name__ == "__main__":
+    main()
