@@ -18,7 +18,8 @@ import numpy as np
 from basketcast.llm.batches import segment_members
 
 # Exponents are held within this bound, which keeps single precision finite without a pass for the maximum.
-_LARGEST_EXPONENT = 30.0
+_LARGEST_EXPONENT = 43.0
+_LOG2_E = math.log2(math.e)
 _SMOOTHING = 0.1
 
 
@@ -39,9 +40,9 @@ class ModelShape:
 
     @property
     def dense_shapes(self) -> list[tuple[int, ...]]:
-        """Of the query and value maps, the bias per distance, the class vectors and the class biases."""
+        """Of the query and value maps, the bias per distance, and each class's vector followed by its bias."""
         square = (self.width, self.width)
-        return [square, square, (self.context,), (self.classes, self.width), (self.classes,)]
+        return [square, square, (self.context,), (self.classes, self.width + 1)]
 
 
 class Windows(NamedTuple):
@@ -54,13 +55,17 @@ class Windows(NamedTuple):
 
 
 class _Activations(NamedTuple):
+    """`hidden` and `odds` have one column per target, in blocks so small that BLAS multiplies them without packing."""
+
     embedded: np.ndarray
+    keys: np.ndarray
     latest: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
     attended: np.ndarray
     hidden: np.ndarray
     odds: np.ndarray
+    total_odds: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -86,8 +91,8 @@ class AttentionModel:
         n_rows = len(shares) + math.ceil(sum(map(math.prod, shape.dense_shapes)) / shape.width)
         weights = np.random.default_rng(seed).normal(0, 0.1, (n_rows, shape.width)).astype(np.float32)
         model = cls(shape, class_of, np.log(shares / class_shares[class_of]), weights, np.ones(n_rows, np.float32))
-        *_, class_vectors, class_biases = model._dense
-        class_vectors[:], class_biases[:] = 0, np.log(class_shares)
+        *_, output_map = model._dense
+        output_map[:, :-1], output_map[:, -1] = 0, np.log(class_shares)
         return model
 
     @property
@@ -109,15 +114,15 @@ class AttentionModel:
         order = np.random.default_rng(len(ids)).permutation(len(starts)) if shuffled else np.arange(len(starts))
         for first in range(0, len(order), per_step):
             chosen = order[first : first + per_step]
-            span = spans[starts[chosen]].astype(np.intp)
+            span = spans[starts[chosen]]
             real = np.arange(stride) < remaining[chosen, None]
-            yield Windows(documents[chosen], span[:, :-1], span[:, -stride:], real)
+            yield Windows(documents[chosen], span[:, :-1].astype(np.intp), span[:, -stride:].astype(np.intp), real)
 
     def log_probabilities(self, windows: Windows) -> np.ndarray:
         """The natural logarithm of each target's probability after the inputs before it; 0 if it is not real."""
-        odds, targets = self._forward(windows.inputs).odds, windows.targets.ravel()
-        of_class = odds[self.class_of[targets], np.arange(len(targets))] / odds.sum(axis=0)
-        return (np.log(of_class) + self.log_share[targets]).reshape(windows.real.shape) * windows.real
+        seen = self._forward(windows.inputs)
+        of_class = seen.odds.take(self._class_cells(windows.targets)) / seen.total_odds
+        return (np.log(of_class).reshape(windows.real.shape) + self.log_share.take(windows.targets)) * windows.real
 
     def score(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The log10 probability of each document, whose ids lie between two consecutive offsets."""
@@ -130,58 +135,64 @@ class AttentionModel:
         """Take Adagrad steps, in place, over all windows of these documents."""
         for windows in self.windows(ids, offsets, shuffled=True):
             rows, gradient = self.gradient(windows)
-            self.squares[rows] += np.einsum("ij,ij->i", gradient, gradient) / self.shape.width
-            self.weights[rows] -= gradient * (self.shape.learning_rate / np.sqrt(self.squares[rows]))[:, None]
+            squares = self.squares.take(rows) + np.einsum("ij,ij->i", gradient, gradient) / self.shape.width
+            gradient *= (self.shape.learning_rate / np.sqrt(squares))[:, None]
+            self.squares[rows], self.weights[rows] = squares, self.weights.take(rows, axis=0) - gradient
 
     def gradient(self, windows: Windows) -> tuple[np.ndarray, np.ndarray]:
         """The rows of `weights` that the targets' negative log probability depends on, and its gradient there."""
         width, context, stride = self.shape.width, self.shape.context, self.shape.stride
-        query_map, value_map, _, class_vectors, _ = self._dense
-        embedded, latest, queries, attention, attended, hidden, d_logits = self._forward(windows.inputs)
-        real = windows.real.ravel().astype(hidden.dtype)
-        d_logits *= real / d_logits.sum(axis=0)
-        d_logits[self.class_of[windows.targets.ravel()], np.arange(len(real))] -= real
-
-        d_hidden = d_logits.T @ class_vectors
-        d_attended = (d_hidden @ value_map.T).reshape(queries.shape)
-        d_scores = d_attended @ embedded.mT
-        d_scores -= np.einsum("wsd,wsd->ws", d_attended, attended.reshape(queries.shape))[:, :, None]
-        d_scores *= attention
+        query_map, value_map, _, output_map = (part.T.copy() for part in self._dense)
+        embedded, keys, latest, queries, attention, attended, hidden, errors, total_odds = self._forward(windows.inputs)
+        cells, scale = self._class_cells(windows.targets), (windows.real.reshape(stride, -1) / total_odds)[:, None]
+        errors.put(cells, errors.take(cells) - total_odds)
+        d_output = ((hidden * scale) @ errors.mT).sum(axis=0).T
+        d_hidden = (output_map[:-1] @ errors * scale).mT.reshape(-1, width)
+
+        d_attended = (d_hidden @ value_map).reshape(queries.shape)
+        d_scores = d_attended @ keys * attention
+        d_scores -= _row_sums(d_scores) * attention
         d_queries = (d_scores @ embedded).reshape(-1, width)
         d_embedded = d_scores.mT @ queries + attention.mT @ d_attended
-        d_embedded[:, -stride:] += (d_hidden + d_queries @ query_map.T).reshape(queries.shape)
+        d_embedded[:, -stride:] += (d_hidden + d_queries @ query_map).reshape(queries.shape)
 
-        d_distances = np.bincount(self._distances.clip(0).ravel(), d_scores.sum(axis=0).ravel(), context)
-        d_dense = [latest.T @ d_queries, attended.T @ d_hidden, d_distances, d_logits @ hidden, d_logits @ real]
-        d_dense = np.concatenate(d_dense, axis=None)
+        d_distances = np.bincount(np.maximum(self._distances, 0).ravel(), d_scores.sum(axis=0).ravel(), context)
+        d_dense = np.concatenate([latest.T @ d_queries, attended.T @ d_hidden, d_distances, d_output], axis=None)
 
         used = np.zeros(len(self.weights), bool)
-        used[windows.inputs] = used[self.end_id + 1 :] = True
+        used[windows.inputs.ravel()] = used[self.end_id + 1 :] = True
         rows = np.flatnonzero(used)
         place_of = np.empty(len(used), np.intp)
         place_of[rows] = np.arange(len(rows))
-        places = place_of[windows.inputs.ravel()]
+        places = place_of.take(windows.inputs.ravel())
         sums = [np.bincount(places, column, len(rows)) for column in d_embedded.reshape(-1, width).T]
         gradient = np.stack(sums, axis=1, dtype=hidden.dtype)
         gradient[place_of[self.end_id + 1] :].flat[: len(d_dense)] = d_dense
         return rows, gradient
 
     def _forward(self, inputs: np.ndarray) -> _Activations:
-        width, context, stride = self.shape.width, self.shape.context, self.shape.stride
-        query_map, value_map, distance_biases, class_vectors, class_biases = self._dense
+        width, stride = self.shape.width, self.shape.stride
+        query_map, value_map, distance_biases, output_map = self._dense
         embedded = self.weights.take(inputs, axis=0)
-        latest = embedded[:, -stride:].reshape(-1, width)
+        keys, latest = embedded.mT.copy(), embedded[:, -stride:].reshape(-1, width)
         queries = (latest @ query_map).reshape(-1, stride, width)
 
-        attention = _exponentiate(queries @ embedded.mT)
-        attention *= _exponentiate(distance_biases[self._distances]) * (self._distances >= 0)
-        attention /= (attention.reshape(-1, context) @ np.ones(context, attention.dtype)).reshape(-1, stride, 1)
+        attention = _power_of_two(queries * _LOG2_E @ keys)
+        attention *= _power_of_two(distance_biases[self._distances] * _LOG2_E) * (self._distances >= 0)
+        attention /= _row_sums(attention)
         attended = (attention @ embedded).reshape(-1, width)
 
-        hidden = latest + attended @ value_map
-        logits = class_vectors @ hidden.T
-        logits += class_biases[:, None]
-        return _Activations(embedded, latest, queries, attention, attended, hidden, _exponentiate(logits))
+        hidden = np.ones((stride, width + 1, len(inputs)), embedded.dtype)
+        hidden[:, :-1] = (latest + attended @ value_map).reshape(stride, -1, width).mT
+        odds = _power_of_two(output_map * _LOG2_E @ hidden)
+        total_odds = np.ones(len(output_map), odds.dtype) @ odds
+        return _Activations(embedded, keys, latest, queries, attention, attended, hidden, odds, total_odds)
+
+    def _class_cells(self, targets: np.ndarray) -> np.ndarray:
+        """Where each target's class lies in the flattened `odds`."""
+        columns, blocks = targets.shape
+        rows = self.class_of.take(targets).reshape(blocks, columns) + self.shape.classes * np.arange(blocks)[:, None]
+        return rows * columns + np.arange(columns)
 
     @cached_property
     def _dense(self) -> list[np.ndarray]:
@@ -196,8 +207,14 @@ class AttentionModel:
         return places[-self.shape.stride :, None] - places
 
 
-def _exponentiate(values: np.ndarray) -> np.ndarray:
-    return np.exp(values.clip(-_LARGEST_EXPONENT, _LARGEST_EXPONENT, out=values), out=values)
+def _power_of_two(values: np.ndarray) -> np.ndarray:
+    return np.exp2(values.clip(-_LARGEST_EXPONENT, _LARGEST_EXPONENT, out=values), out=values)
+
+
+def _row_sums(values: np.ndarray) -> np.ndarray:
+    """Each row's sum in all of its places. For rows this short, a product is much faster than broadcasting."""
+    length = values.shape[-1]
+    return values @ np.ones((length, length), values.dtype)
 
 
 def _frequency_classes(shares: np.ndarray, n_classes: int) -> np.ndarray:

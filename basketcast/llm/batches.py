@@ -2,16 +2,26 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Send at most 16 MiB to Python at a time, unless the session says otherwise.
+
+    A task holds several copies of a batch outside the heap, and batches of whole texts reach any limit.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "16m")
+
 
 def bounded_ranges(sizes: np.ndarray, limit: int) -> list[slice]:
     """Cut rows into consecutive ranges. Apart from its first row, a range's sizes add up to less than `limit`."""
@@ -19,23 +29,29 @@ def bounded_ranges(sizes: np.ndarray, limit: int) -> list[slice]:
     return [slice(start, end) for start, end in pairwise([*starts.tolist(), len(sizes)])]
 
 
-def text_slices(texts: pa.Array, max_rows: int = 10_000) -> Iterator[tuple[slice, pa.StringArray]]:
-    """Ranges of rows with their whole texts, about `SLICE_BYTES` at a time. A null text becomes empty."""
+def text_slices(
+    texts: pa.Array, max_rows: int = 10_000, n_bytes: int = SLICE_BYTES
+) -> Iterator[tuple[slice, pa.StringArray]]:
+    """Ranges of rows with their whole texts, about `n_bytes` at a time. A null text becomes empty."""
     texts = texts.fill_null("") if texts.null_count else texts
-    for rows in bounded_ranges(pc.binary_length(texts).to_numpy(), SLICE_BYTES):
+    for rows in bounded_ranges(pc.binary_length(texts).to_numpy(), n_bytes):
         for start in range(rows.start, rows.stop, max_rows):
             part = slice(start, min(start + max_rows, rows.stop))
             yield part, texts[part].cast(pa.string())
 
 
 def text_udf(
-    work: Callable[[Iterator[pa.StringArray]], Iterable[pa.Array]], returns: str, max_rows: int = 10_000
+    work: Callable[[Iterator[pa.StringArray]], Iterable[pa.Array]],
+    returns: str,
+    max_rows: int = 10_000,
+    n_bytes: int = SLICE_BYTES,
 ) -> Callable[[Column | str], Column]:
     """A function of a text column. In each task, `work` turns the slices of text into one value per text."""
+    prefer_small_batches(SparkSession.active())
 
     @F.arrow_udf(returns)
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from work(texts for batch in batches for _, texts in text_slices(batch, max_rows))
+        yield from work(texts for batch in batches for _, texts in text_slices(batch, max_rows, n_bytes))
 
     return over_texts
 
@@ -66,23 +82,11 @@ def segment_members(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return segments, np.arange(len(segments)) - offsets_of(sizes)[segments]
 
 
-class Words(NamedTuple):
-    """The words of some texts: text i is `distinct[indices[offsets[i]:offsets[i + 1]]]`."""
-
-    distinct: pa.StringArray
-    indices: np.ndarray
-    offsets: np.ndarray
-
-    def totals(self, per_distinct_word: np.ndarray) -> np.ndarray:
-        """For each text, the sum of a value over its words."""
-        return segment_sums(per_distinct_word[self.indices], self.offsets)
-
-
-def split_words(texts: pa.StringArray) -> Words:
-    """Split at ASCII white space. Work that depends on the word alone then runs once per distinct word."""
+def split_words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
+    """The words of all texts, split at ASCII white space, and the offsets between the texts among them."""
     parts = pc.ascii_split_whitespace(texts)
     data, bounds = raw_bytes(parts.flatten())
-    is_word = np.diff(bounds) > 0
-    bounds = bounds[np.concatenate([[True], is_word])]
-    words = pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data)).dictionary_encode()
-    return Words(words.dictionary, words.indices.to_numpy(), offsets_of(is_word)[parts.offsets.to_numpy()])
+    blanks, offsets = np.flatnonzero(bounds[1:] == bounds[:-1]), parts.offsets.to_numpy()
+    bounds = np.delete(bounds, blanks)
+    words = pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
+    return words, offsets - np.searchsorted(blanks, offsets)

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketcast.llm.batches import text_slices, text_udf
+from basketcast.llm.batches import prefer_small_batches, text_slices, text_udf
 
 UNDETERMINED = "und"
 
@@ -42,6 +42,7 @@ class LanguageProfiles:
         """
         if dimensions < 64 or dimensions % 8:
             raise ValueError("dimensions should be a multiple of 8, and 64 or more")
+        prefer_small_batches(documents.sparkSession)
         labelled = documents.where(F.col("lang").isNotNull()).select("lang", "text")
         sums = labelled.mapInArrow(partial(_language_sums, dimensions), "lang string, vector array<bigint>")
         cells = sums.select("lang", F.posexplode("vector")).groupBy("lang", "pos").agg(F.sum("col").alias("value"))

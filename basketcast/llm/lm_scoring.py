@@ -7,11 +7,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast.llm.attention import AttentionModel, ModelShape
-from basketcast.llm.batches import Words, offsets_of, split_words, text_slices, text_udf
+from basketcast.llm.batches import prefer_small_batches, raw_bytes, segment_sums, split_words, text_slices, text_udf
 from basketcast.llm.lm_training import count_phases, id_slices, id_type, phase_of, share_model, train_model
 from basketcast.llm.subwords import SubwordEncoder, count_ids, join_values, read_byte_bpe
 from basketcast.sources.scratch import materialize
@@ -19,6 +19,8 @@ from basketcast.sources.scratch import materialize
 SMOOTHING = 0.1
 
 _HELD_OUT_PHASE = -1
+# Each slice builds a hash table of words, which larger slices than usual pay off.
+_SLICE_BYTES = 6 << 20
 _ENCODED = "struct<ids: binary, n_words: bigint, n_frequent: bigint, frequent_gain: double, other_words: array<string>>"
 
 
@@ -43,6 +45,7 @@ def score_documents(
     scored by itself, whatever its id; an empty table gives no rows. Other columns are ignored.
     """
     spark = documents.sparkSession
+    prefer_small_batches(spark)
     texts = documents.select("doc_id", "text", held_out.eqNullSafe(True).alias("held_out"))
     training = texts.where("NOT held_out")
     counts = materialize(count_words(training))
@@ -51,13 +54,12 @@ def score_documents(
     train_tokens, n_types = n_words + n_ends, n_distinct + (n_ends > 0)
 
     vocabulary = spark.sparkContext.broadcast(read_byte_bpe(tokenizer_path))
-    n_ids, n_phases = count_ids(vocabulary.value) + 1, count_phases(n_ends)
-    frequent = spark.sparkContext.broadcast(_most_frequent(counts, frequent_words))
+    encoding, n_phases = _encode(spark, vocabulary, _most_frequent(counts, frequent_words)), count_phases(n_ends)
     phase = F.when(F.col("held_out"), _HELD_OUT_PHASE).otherwise(phase_of(F.xxhash64("doc_id", "text"), n_phases))
-    encoded = texts.select("doc_id", "held_out", _encode(vocabulary, n_ids, frequent).alias("it"), phase.alias("phase"))
+    encoded = texts.select("doc_id", "held_out", encoding.alias("it"), phase.alias("phase"))
     numbered = encoded.select(F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", "it.*", "phase")
     encoded = materialize(numbered, partition_by="phase")
-    model = train_model(encoded.where(F.col("phase") != _HELD_OUT_PHASE), n_ids, n_phases, shape)
+    model = train_model(encoded, np.append(_count_ids(counts, vocabulary), n_ends), n_phases, shape)
 
     looked_up = encoded.select("row", F.explode("other_words").alias("word")).join(counts, "word").groupBy("row")
     others = looked_up.agg(F.count("*").alias("n_other"), F.sum(F.log10(1 + F.col("n") / SMOOTHING)).alias("gain"))
@@ -84,18 +86,38 @@ def count_words(documents: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, texts in text_slices(batch["text"]):
-                words = _words(texts)
-                yield pa.record_batch({"word": words.distinct, "n": np.bincount(words.indices)})
+            for _, texts in text_slices(batch["text"], n_bytes=_SLICE_BYTES):
+                yield pa.record_batch(_words(texts)[0].value_counts().flatten(), ["word", "n"])
 
     partial_counts = documents.select("text").mapInArrow(count, "word string, n bigint")
     return partial_counts.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _words(texts: pa.StringArray) -> Words:
+def _words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
     return split_words(pc.ascii_lower(texts))
 
 
+def _word_ids(encoder: SubwordEncoder, words: pa.StringArray) -> pa.BinaryArray:
+    """Each word's subword ids, as they are after a space."""
+    return encoder.encode_words(pc.binary_join_element_wise("", words, " "))
+
+
+def _count_ids(counts: DataFrame, vocabulary: Broadcast) -> np.ndarray:
+    """How often each subword id occurs, from the counts of the words."""
+    n_ids = count_ids(vocabulary.value)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, totals = SubwordEncoder(vocabulary.value), np.zeros(n_ids, np.int64)
+        for batch in batches:
+            data, bounds = raw_bytes(_word_ids(encoder, batch["word"].cast(pa.string())))
+            ids = data.view("<u4")
+            np.add.at(totals, ids, np.repeat(batch["n"].to_numpy(), np.diff(bounds) // ids.itemsize))
+        yield pa.record_batch({"id": np.flatnonzero(totals), "n": totals[totals > 0]})
+
+    per_id = counts.mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    return np.bincount(per_id["id"].to_numpy(), per_id["n"].to_numpy(), n_ids)
+
+
 def _gain(count: np.ndarray | int) -> np.ndarray | float:
     """By how much the log10 probability of a token with this count exceeds that of an unseen one."""
     return np.log10(1 + count / SMOOTHING)
@@ -108,26 +130,31 @@ def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
     return counts.where(F.col("n") >= int(fitting[-1]) if len(fitting) else F.lit(False)).toArrow()
 
 
-def _encode(vocabulary: Broadcast, n_ids: int, frequent: Broadcast) -> Column:
-    """All that both models need of `text`, so that it is split only once for them."""
+def _encode(spark: SparkSession, vocabulary: Broadcast, frequent: pa.Table) -> Column:
+    """All that both models need of `text`. One lookup gives a frequent word both its count and its ids."""
+    number_type = id_type(count_ids(vocabulary.value) + 1)
+    listed = frequent["word"].combine_chunks().cast(pa.string())
+    listed_ids = _word_ids(SubwordEncoder(vocabulary.value, number_type), listed)
+    lexicon = spark.sparkContext.broadcast((listed, listed_ids, np.append(_gain(frequent["n"].to_numpy()), 0)))
 
     def encode(slices: Iterator[pa.StringArray]) -> Iterator[pa.StructArray]:
-        encoder = SubwordEncoder(vocabulary.value, id_type(n_ids))
-        for words in map(_words, slices):
-            spaced = pc.binary_join_element_wise("", words.distinct, " ")
-            places = pc.index_in(words.distinct, frequent.value["word"])
-            counts = frequent.value["n"].take(places).fill_null(0).to_numpy()
-            others = words.distinct.take(words.indices[(counts == 0)[words.indices]])
+        encoder, (known, known_ids, gains) = SubwordEncoder(vocabulary.value, number_type), lexicon.value
+        for words, offsets in map(_words, slices):
+            entries = pc.index_in(words, known).fill_null(-1).to_numpy().astype(np.intp)
+            gain, unlisted = segment_sums(gains.take(entries), offsets), np.flatnonzero(entries < 0)
+            others = pa.ListArray.from_arrays(np.searchsorted(unlisted, offsets).astype(np.int32), words.take(unlisted))
+            entries[unlisted] = len(known) + np.arange(len(unlisted))
+            ids = pa.concat_arrays([known_ids, _word_ids(encoder, others.values)]).take(entries)
             fields = {
-                "ids": join_values(encoder.encode_words(spaced).take(words.indices), words.offsets),
-                "n_words": np.diff(words.offsets),
-                "n_frequent": words.totals(counts > 0),
-                "frequent_gain": words.totals(_gain(counts)),
-                "other_words": pa.ListArray.from_arrays(offsets_of(words.totals(counts == 0)).astype(np.int32), others),
+                "ids": join_values(ids, offsets),
+                "n_words": np.diff(offsets),
+                "n_frequent": np.diff(offsets - others.offsets.to_numpy()),
+                "frequent_gain": gain,
+                "other_words": others,
             }
             yield pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
-    return text_udf(encode, _ENCODED)("text")
+    return text_udf(encode, _ENCODED, n_bytes=_SLICE_BYTES)("text")
 
 
 def _with_scores(encoded: DataFrame, model: AttentionModel) -> DataFrame:

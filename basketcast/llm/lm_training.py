@@ -53,9 +53,9 @@ def share_model(spark: SparkSession, model: AttentionModel) -> Callable[[], Atte
     return lambda: AttentionModel(shape, *arrays.value).copy()
 
 
-def train_model(encoded: DataFrame, n_ids: int, n_phases: int, shape: ModelShape) -> AttentionModel:
-    """One pass over the stored table (phase, ids). The last of the `n_ids` ids is the end of a document."""
-    model = AttentionModel.untrained(_count_ids(encoded, n_ids), shape)
+def train_model(encoded: DataFrame, id_counts: np.ndarray, n_phases: int, shape: ModelShape) -> AttentionModel:
+    """One pass over the stored table (phase, ids). The last of the counted ids is the end of a document."""
+    model = AttentionModel.untrained(id_counts, shape)
     for phase in range(n_phases):
         continued = partial(_continue_training, share_model(encoded.sparkSession, model))
         documents = encoded.where(F.col("phase") == phase).select("ids")
@@ -70,19 +70,6 @@ def train_model(encoded: DataFrame, n_ids: int, n_phases: int, shape: ModelShape
     return model
 
 
-def _count_ids(encoded: DataFrame, n_ids: int) -> np.ndarray:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(n_ids, np.int64)
-        for batch in batches:
-            counts[-1] += len(batch)
-            for ids, _ in id_slices(batch["ids"], n_ids):
-                counts += np.bincount(ids, minlength=n_ids)
-        yield pa.record_batch({"id": np.flatnonzero(counts), "n": counts[counts > 0]})
-
-    totals = encoded.select("ids").mapInArrow(count, "id bigint, n bigint").groupBy("id").sum("n").toArrow()
-    return np.bincount(totals["id"].to_numpy(), totals["sum(n)"].to_numpy(), n_ids)
-
-
 def _continue_training(
     current: Callable[[], AttentionModel], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketcast.llm.batches import text_slices
+from basketcast.llm.batches import prefer_small_batches, text_slices
 from basketcast.llm.bin_packing import pack_sizes
 from basketcast.llm.subwords import SubwordEncoder, read_byte_bpe
 from basketcast.sources.scratch import materialize
@@ -34,6 +34,7 @@ def cut_pieces(
     A null or empty text is one piece that holds `end_id`. Texts of any length are encoded whole. Every row
     is a document, also if its id is null or repeated; an empty table has no pieces. Other columns are ignored.
     """
+    prefer_small_batches(documents.sparkSession)
     vocabulary = documents.sparkSession.sparkContext.broadcast(read_byte_bpe(tokenizer_path))
 
     def pieces_of(doc_id: int | None, ids: bytes) -> Iterator[tuple]:

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from basketcast.llm.batches import split_words, text_udf
+from basketcast.llm.batches import segment_sums, split_words, text_udf
 from basketcast.llm.vocabularies import CONTINUATION
 
 _WORD_START, _INSIDE_WORD, _NOWHERE = 0, 1, -1
@@ -82,9 +82,11 @@ def count_tokens(documents: DataFrame, vocabulary: Iterable[str]) -> DataFrame:
 
     def count(slices: Iterator[pa.StringArray]) -> Iterator[pa.StructArray]:
         automaton = PieceAutomaton(*tables.value)
-        for words in map(split_words, slices):
-            pieces = np.fromiter(map(automaton.count, words.distinct.to_numpy(zero_copy_only=False)), np.int64)
-            counts = [np.diff(words.offsets), words.totals(np.maximum(pieces, 1)), words.totals(pieces == 0)]
+        for words, offsets in map(split_words, slices):
+            coded = words.dictionary_encode()
+            of_distinct = np.fromiter(map(automaton.count, coded.dictionary.to_numpy(zero_copy_only=False)), np.int64)
+            pieces = of_distinct[coded.indices.to_numpy()]
+            counts = [np.diff(offsets), *(segment_sums(each, offsets) for each in (np.maximum(pieces, 1), pieces == 0))]
             yield pa.StructArray.from_arrays(counts, ["n_words", "n_tokens", "n_unknown"])
 
     counts = text_udf(count, "struct<n_words: bigint, n_tokens: bigint, n_unknown: bigint>")
