@@ -7,11 +7,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketcast.llm.attention import AttentionModel, ModelShape
-from basketcast.llm.batches import prefer_small_batches, raw_bytes, segment_sums, split_words, text_slices, text_udf
+from basketcast.llm.batches import prefer_small_batches, raw_bytes, segment_sums, split_words, text_slices
 from basketcast.llm.lm_training import count_phases, id_slices, id_type, phase_of, share_model, train_model
 from basketcast.llm.subwords import SubwordEncoder, count_ids, join_values, read_byte_bpe
 from basketcast.sources.scratch import materialize
@@ -21,7 +21,7 @@ SMOOTHING = 0.1
 _HELD_OUT_PHASE = -1
 # Each slice builds a hash table of words, which larger slices than usual pay off.
 _SLICE_BYTES = 6 << 20
-_ENCODED = "struct<ids: binary, n_words: bigint, n_frequent: bigint, frequent_gain: double, other_words: array<string>>"
+_ENCODED = "ids binary, n_words bigint, n_frequent bigint, frequent_gain double, other_words array<string>"
 
 
 def score_documents(
@@ -54,11 +54,10 @@ def score_documents(
     train_tokens, n_types = n_words + n_ends, n_distinct + (n_ends > 0)
 
     vocabulary = spark.sparkContext.broadcast(read_byte_bpe(tokenizer_path))
-    encoding, n_phases = _encode(spark, vocabulary, _most_frequent(counts, frequent_words)), count_phases(n_ends)
+    frequent, n_phases = _most_frequent(counts, frequent_words), count_phases(n_ends)
     phase = F.when(F.col("held_out"), _HELD_OUT_PHASE).otherwise(phase_of(F.xxhash64("doc_id", "text"), n_phases))
-    encoded = texts.select("doc_id", "held_out", encoding.alias("it"), phase.alias("phase"))
-    numbered = encoded.select(F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", "it.*", "phase")
-    encoded = materialize(numbered, partition_by="phase")
+    encoded = _encode(texts.withColumn("phase", phase), vocabulary, frequent)
+    encoded = materialize(encoded.withColumn("row", F.monotonically_increasing_id()), partition_by="phase")
     model = train_model(encoded, np.append(_count_ids(counts, vocabulary), n_ends), n_phases, shape)
 
     looked_up = encoded.select("row", F.explode("other_words").alias("word")).join(counts, "word").groupBy("row")
@@ -67,7 +66,7 @@ def score_documents(
     unseen_token = math.log10(SMOOTHING / (train_tokens + SMOOTHING * (n_types + 1)))
     gains = F.col("frequent_gain") + F.zeroifnull("gain") + _gain(n_ends)
     return (
-        _with_scores(encoded, model)
+        _with_scores(encoded.drop("other_words"), model)
         .join(others, "row", "left")
         .select(
             "doc_id",
@@ -85,16 +84,18 @@ def count_words(documents: DataFrame) -> DataFrame:
     """(word, n) over all texts. Tasks count their own words first, so a frequent word is never a hot key."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, texts in text_slices(batch["text"], n_bytes=_SLICE_BYTES):
-                yield pa.record_batch(_words(texts)[0].value_counts().flatten(), ["word", "n"])
+        for _, words, _ in _word_slices(batches):
+            yield pa.record_batch(words.value_counts().flatten(), ["word", "n"])
 
     partial_counts = documents.select("text").mapInArrow(count, "word string, n bigint")
     return partial_counts.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
-    return split_words(pc.ascii_lower(texts))
+def _word_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.StringArray, np.ndarray]]:
+    """Some rows at a time without their `text`, the words of those texts, and the offsets between the texts."""
+    for batch in batches:
+        for rows, texts in text_slices(batch["text"], n_bytes=_SLICE_BYTES):
+            yield batch[rows].drop_columns("text"), *split_words(pc.ascii_lower(texts))
 
 
 def _word_ids(encoder: SubwordEncoder, words: pa.StringArray) -> pa.BinaryArray:
@@ -130,16 +131,17 @@ def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
     return counts.where(F.col("n") >= int(fitting[-1]) if len(fitting) else F.lit(False)).toArrow()
 
 
-def _encode(spark: SparkSession, vocabulary: Broadcast, frequent: pa.Table) -> Column:
-    """All that both models need of `text`. One lookup gives a frequent word both its count and its ids."""
+def _encode(texts: DataFrame, vocabulary: Broadcast, frequent: pa.Table) -> DataFrame:
+    """Replace `text` by all that both models need of it. One lookup gives a frequent word its count and its ids."""
     number_type = id_type(count_ids(vocabulary.value) + 1)
     listed = frequent["word"].combine_chunks().cast(pa.string())
     listed_ids = _word_ids(SubwordEncoder(vocabulary.value, number_type), listed)
-    lexicon = spark.sparkContext.broadcast((listed, listed_ids, np.append(_gain(frequent["n"].to_numpy()), 0)))
+    listed_gains = np.append(_gain(frequent["n"].to_numpy()), 0)
+    lexicon = texts.sparkSession.sparkContext.broadcast((listed, listed_ids, listed_gains))
 
-    def encode(slices: Iterator[pa.StringArray]) -> Iterator[pa.StructArray]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, (known, known_ids, gains) = SubwordEncoder(vocabulary.value, number_type), lexicon.value
-        for words, offsets in map(_words, slices):
+        for rows, words, offsets in _word_slices(batches):
             entries = pc.index_in(words, known).fill_null(-1).to_numpy().astype(np.intp)
             gain, unlisted = segment_sums(gains.take(entries), offsets), np.flatnonzero(entries < 0)
             others = pa.ListArray.from_arrays(np.searchsorted(unlisted, offsets).astype(np.int32), words.take(unlisted))
@@ -152,19 +154,19 @@ def _encode(spark: SparkSession, vocabulary: Broadcast, frequent: pa.Table) -> C
                 "frequent_gain": gain,
                 "other_words": others,
             }
-            yield pa.StructArray.from_arrays(list(fields.values()), list(fields))
+            yield pa.record_batch([*rows.columns, *fields.values()], [*rows.column_names, *fields])
 
-    return text_udf(encode, _ENCODED, n_bytes=_SLICE_BYTES)("text")
+    return texts.mapInArrow(encode, f"{texts.drop('text').schema.toNullable().toDDL()}, {_ENCODED}")
 
 
 def _with_scores(encoded: DataFrame, model: AttentionModel) -> DataFrame:
+    """Replace `ids` by their `score`."""
     trained = share_model(encoded.sparkSession, model)
 
-    @F.arrow_udf("double")
-    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = trained()
         for batch in batches:
-            for ids, offsets in id_slices(batch, scorer.end_id + 1):
-                yield pa.array(scorer.score(ids, offsets))
+            scores = [scorer.score(*documents) for documents in id_slices(batch["ids"], scorer.end_id + 1)]
+            yield batch.drop_columns("ids").append_column("score", pa.array(np.concatenate(scores)))
 
-    return encoded.withColumn("score", score("ids"))
+    return encoded.mapInArrow(score, f"{encoded.drop('ids').schema.toDDL()}, score double")
