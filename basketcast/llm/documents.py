@@ -33,8 +33,9 @@ def document_key() -> Column:
     """The join key of a document: its id and a hash of its text.
 
     Unlike the bare id, it tells apart different texts under one id, and it matches when the id is null.
+    It has exactly the type of a stored key, or else Spark would shuffle rows again that are partitioned by it.
     """
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: bigint, text_hash: bigint>").alias("key")
 
 
 def keyed(documents: DataFrame) -> DataFrame:

@@ -75,7 +75,8 @@ def drop_near_duplicates(
     other_columns = F.col("row").dropFields("text").cast("string")
     repeat_number = F.row_number().over(Window.partitionBy("key").orderBy(other_columns))
     unrepeated = keyed(documents).withColumn("repeat", repeat_number).where("repeat = 1")
-    return unrepeated.join(materialize_result(leader_keys), "key", "left_semi").select("row.*")
+    # The keys are distinct. Spark would move a semi-join below the window, which thins out repeated rows early.
+    return unrepeated.join(materialize_result(leader_keys), "key").select("row.*")
 
 
 def _fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
