@@ -36,7 +36,8 @@ def mark_exact_copies(documents: DataFrame, fan_in: int = 8, segment_entries: in
     while span <= last_run:
         span *= fan_in
         runs = _merge_runs(runs, span)
-    winners = materialize(runs.select(F.inline("entries")).withColumnRenamed("claim", "winner"))
+    # No segment is empty. A plain `inline` would make Spark test that by merging every segment a second time.
+    winners = materialize(runs.select(F.inline_outer("entries")).withColumnRenamed("claim", "winner"))
     return salted_join(digests, winners, "identity", "copies", "claim.row", "inner").select(
         "claim.key.doc_id",
         F.col("winner.key.doc_id").alias("keep_id"),
