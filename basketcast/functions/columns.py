@@ -43,6 +43,18 @@ def sorted_median(values: str) -> Column:
     return F.expr(f"(double(get({values}, {lower})) + get({values}, {upper})) / 2")
 
 
+def bounded_median(column: str, greatest: int) -> Column:
+    """An aggregate for the exact median of whole numbers from 0 to `greatest`, or null if there are none.
+
+    The values vote on each step from k to k + 1. The median takes the steps that most of them are beyond,
+    and half of those that are tied. So a group of any size needs one sum per step and no list of values.
+    A value outside the range fails the job.
+    """
+    votes = " + ".join(f"signum(sum(signum({column} - {step}.5D)))" for step in range(greatest))
+    refusal = f"raise_error('{column} should be from 0 to {greatest}')"
+    return F.expr(f"IF(bool_or({column} NOT BETWEEN 0 AND {greatest}), {refusal}, ({greatest} + {votes}) / 2)")
+
+
 def basket_text(product_ids: str, with_none: str) -> Column:
     """A basket as text: `None` first if it was chosen, then the ids, with single spaces between."""
     return F.expr(f"concat_ws(' ', IF({with_none}, '{NONE_ITEM}', NULL), CAST({product_ids} AS ARRAY<STRING>))")

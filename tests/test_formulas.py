@@ -1,9 +1,13 @@
 """Values worked out by hand, so that a misreading shared by a job and its SQL cannot pass."""
 
+import statistics
+from itertools import combinations_with_replacement
+
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from basketcast.functions.columns import pair_key, split_pair_key
+from basketcast.functions.columns import bounded_median, pair_key, split_pair_key
 from basketcast.operators import dense, matrices
 from basketcast.operators.history import LINE, PAIR
 from basketcast.plans import features_a, features_b
@@ -28,6 +32,20 @@ def test_feature_sets_have_their_sizes():
     assert len(set(matrices.FEATURES_B)) == 75
 
 
+def test_a_bounded_median_is_exact_and_ignores_nulls(spark):
+    groups = [values for size in range(5) for values in combinations_with_replacement(range(7), size)]
+    rows = [(number, value) for number, values in enumerate(groups) for value in (*values, None)]
+    medians = spark.createDataFrame(rows, "number int, day int").groupBy("number").agg(bounded_median("day", 6))
+    expected = {number: statistics.median(values) if values else None for number, values in enumerate(groups)}
+    assert dict(medians.collect()) == expected
+
+
+@pytest.mark.parametrize("day", [-1, 7])
+def test_a_bounded_median_refuses_values_outside_its_range(spark, day):
+    with pytest.raises(PySparkException, match="day should be from 0 to 6"):
+        spark.sql(f"SELECT explode(array(3, 3, {day})) AS day").agg(bounded_median("day", 6)).collect()
+
+
 def test_only_products_bought_before_are_candidates(matrix_a, matrix_b):
     labels = {(107, 10): 1, (107, 11): 0, (107, 12): 0, (107, 20): 0, (302, 10): 0, (302, 12): 0}
     for matrix in (matrix_a, matrix_b):

@@ -28,6 +28,11 @@ def test_pair_features_shuffle_only_by_order_and_by_user(spark, small_dir, featu
     assert "Python" not in plan
 
 
+def test_pair_features_keep_no_list_of_values_per_pair(spark, small_dir):
+    inputs = Inputs(spark, small_dir)
+    assert "ObjectHashAggregate" not in final_plan(pair_features(inputs.orders, inputs.prior_lines, inputs.products))
+
+
 @pytest.mark.parametrize(
     "job",
     ["feature_profile", "mean_order_f1", "best_f_beta_thresholds", "department_score_metrics", "context_pair_counts"],
