@@ -17,7 +17,7 @@ import numpy as np
 
 from basketcast.llm.batches import segment_members
 
-# Exponents are held within this bound, which keeps single precision finite without a pass for the maximum.
+# Exponents are held within this bound, which keeps single precision finite without each row's maximum.
 _LARGEST_EXPONENT = 43.0
 _LOG2_E = math.log2(math.e)
 _SMOOTHING = 0.1
@@ -208,13 +208,16 @@ class AttentionModel:
 
 
 def _power_of_two(values: np.ndarray) -> np.ndarray:
-    return np.exp2(values.clip(-_LARGEST_EXPONENT, _LARGEST_EXPONENT, out=values), out=values)
+    """Works in place. Clipping is rarely needed, and costs several times as much as finding that out."""
+    if values.min() < -_LARGEST_EXPONENT or values.max() > _LARGEST_EXPONENT:
+        values.clip(-_LARGEST_EXPONENT, _LARGEST_EXPONENT, out=values)
+    return np.exp2(values, out=values)
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
     """Each row's sum in all of its places. For rows this short, a product is much faster than broadcasting."""
-    length = values.shape[-1]
-    return values @ np.ones((length, length), values.dtype)
+    windows, stride, length = values.shape
+    return (values.reshape(stride, windows, length) @ np.ones((length, length), values.dtype)).reshape(values.shape)
 
 
 def _frequency_classes(shares: np.ndarray, n_classes: int) -> np.ndarray:

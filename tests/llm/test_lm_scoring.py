@@ -67,6 +67,13 @@ def test_the_model_is_a_distribution_that_sees_only_the_past(model, prefix):
     assert token_scores(model, [*prefix, 1, 5, 5])[len(prefix)] == pytest.approx(following[1])
 
 
+def test_huge_weights_still_give_a_distribution_in_single_precision(model):
+    extreme = replace(model, weights=(model.weights * 100).astype(np.float32))
+    following = [token_scores(extreme, [5, 4, 3, next_id])[3] for next_id in range(7)]
+    assert np.isfinite(following).all()
+    assert np.exp(following).sum() == pytest.approx(1)
+
+
 def test_attention_reaches_back_into_the_previous_window(model):
     assert token_scores(model, [0, 1, 2, 3])[3] != pytest.approx(token_scores(model, [4, 1, 2, 3])[3])
 
