@@ -23,6 +23,8 @@ UNDETERMINED = "und"
 
 _TEXTS_AT_ONCE = 128
 _TRIGRAMS_AT_ONCE = 256
+# Bounds the working memory for a very long text, and keeps sums in single precision exact.
+_LETTERS_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -92,47 +94,65 @@ def letter_bits(letter: str, dimensions: int) -> np.ndarray:
     return np.frombuffer(hashlib.shake_128(letter.encode()).digest(dimensions // 8), np.uint8)
 
 
-def bundle(texts: pa.StringArray, owners: np.ndarray, dimensions: int) -> np.ndarray:
+def bundle(
+    texts: pa.StringArray, owners: np.ndarray, dimensions: int, letters_at_once: int = _LETTERS_AT_ONCE
+) -> np.ndarray:
     """Row i is the sum of the trigram vectors of the texts whose owner is i."""
     n_owners = int(owners.max()) + 1
-    alphabet, trigrams, text_numbers = _trigrams(texts)
-    cells, counts = np.unique(trigrams * n_owners + owners[text_numbers], return_counts=True)
-    distinct, columns = np.unique(cells // n_owners, return_inverse=True)
-    rows = cells % n_owners
-
+    alphabet, digits, text_numbers = _spell(texts)
     letters = np.stack([letter_bits(letter, dimensions) for letter in alphabet])
-    rotated = [np.roll(letters, turns, axis=1) for turns in (2, 1, 0)]
-    negatives = np.zeros((n_owners, dimensions))
-    for start in range(0, len(distinct), _TRIGRAMS_AT_ONCE):
-        first, second, third = np.unravel_index(distinct[start : start + _TRIGRAMS_AT_ONCE], (len(alphabet),) * 3)
-        bound = np.unpackbits(rotated[0][first] ^ rotated[1][second] ^ rotated[2][third], axis=1)
-        block = slice(*np.searchsorted(columns, [start, start + len(bound)]))
-        weights = np.zeros((n_owners, len(bound)), np.float32)
-        weights[rows[block], columns[block] - start] = counts[block]
-        negatives += weights @ bound.astype(np.float32)
-    return np.bincount(rows, counts, n_owners)[:, None] - 2 * negatives
+    cell_type = np.int32 if len(alphabet) ** 3 * n_owners < 1 << 31 else np.int64
+    bundles = np.zeros((n_owners, dimensions))
+    for start in range(0, len(digits) - 2, letters_at_once):
+        stretch = slice(start, start + letters_at_once + 2)
+        trigrams, numbers = _trigrams(digits[stretch].astype(cell_type), text_numbers[stretch], len(alphabet))
+        bundles += _bind_and_add(letters, trigrams * n_owners + owners.astype(cell_type).take(numbers), n_owners)
+    return bundles
 
 
-def _trigrams(texts: pa.StringArray) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """The alphabet, every trigram as a three-digit number in it, and the text that each comes from.
+def _spell(texts: pa.StringArray) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The alphabet, every letter as its digit there, and the text that each comes from.
 
-    Texts are put in lower case and between blanks. Any run of what is neither letter nor mark is one blank.
+    Texts are put in lower case and between blanks. Any run of what is neither letter nor mark is one blank, digit 0.
     """
     lowered = pc.utf8_lower(texts)
     points = np.frombuffer(" ".join(["", *lowered.to_pylist(), ""]).encode("utf-32-le"), np.int32)
     present = map(chr, pc.unique(pa.array(points)).to_pylist())
     alphabet = [" ", *(sign for sign in present if unicodedata.category(sign)[0] in "LM")]
-    digit_of = np.zeros(points.max() + 1, np.int64)
+    digit_of = np.zeros(points.max() + 1, np.min_scalar_type(len(alphabet)))
     digit_of[[ord(letter) for letter in alphabet]] = range(len(alphabet))
     digits = digit_of[points]
 
     sizes = pc.utf8_length(lowered).to_numpy() + 1
     sizes[0] += 1
+    text_numbers = np.repeat(np.arange(len(texts), dtype=np.min_scalar_type(len(texts))), sizes)
     stays = np.concatenate([[True], (digits[1:] | digits[:-1]) != 0])
-    digits, text_numbers = digits[stays], np.repeat(np.arange(len(texts), dtype=np.int32), sizes)[stays]
+    return alphabet, digits[stays], text_numbers[stays]
+
+
+def _trigrams(digits: np.ndarray, text_numbers: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every trigram that lies within one text, as a three-digit number, and the number of that text."""
     within_a_text = (digits[1:-1] != 0) | (text_numbers[:-2] == text_numbers[2:])
-    trigrams = (digits[:-2] * len(alphabet) + digits[1:-1]) * len(alphabet) + digits[2:]
-    return alphabet, trigrams[within_a_text], text_numbers[1:-1][within_a_text]
+    trigrams = (digits[:-2] * base + digits[1:-1]) * base + digits[2:]
+    return trigrams[within_a_text], text_numbers[1:-1][within_a_text]
+
+
+def _bind_and_add(letters: np.ndarray, cells: np.ndarray, n_owners: int) -> np.ndarray:
+    """Each owner's sum of trigram vectors, from one cell `trigram * n_owners + owner` per occurrence."""
+    cells, counts = np.unique(cells, return_counts=True)
+    distinct, columns = np.unique(cells // n_owners, return_inverse=True)
+    rows = cells % n_owners
+
+    rotated = [np.roll(letters, turns, axis=1) for turns in (2, 1, 0)]
+    negatives = np.zeros((n_owners, 8 * letters.shape[1]), np.float32)
+    for start in range(0, len(distinct), _TRIGRAMS_AT_ONCE):
+        first, second, third = np.unravel_index(distinct[start : start + _TRIGRAMS_AT_ONCE], (len(letters),) * 3)
+        bound = np.unpackbits(rotated[0][first] ^ rotated[1][second] ^ rotated[2][third], axis=1)
+        block = slice(*np.searchsorted(columns, [start, start + len(bound)]))
+        weights = np.zeros((n_owners, len(bound)), np.float32)
+        weights[rows[block], columns[block] - start] = counts[block]
+        negatives += weights @ bound.astype(np.float32)
+    return np.bincount(rows, counts, n_owners)[:, None] - 2 * negatives
 
 
 def _language_sums(dimensions: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -29,6 +29,25 @@ def test_bundles_are_sums_of_bound_rotated_letters():
     assert np.array_equal(bundle(pa.array(texts), np.arange(10) % 2, 64), [expected[::2].sum(0), expected[1::2].sum(0)])
 
 
+@pytest.mark.parametrize("letters_at_once", [1, 2, 7])
+def test_a_text_is_bundled_in_stretches_without_losing_a_trigram(letters_at_once):
+    texts = ["a", "", "Ab,  cd! e", "?", prose(2, 30), "z"]
+    expected = [bundle_by_definition(text, 64) for text in texts]
+    assert np.array_equal(bundle(pa.array(texts), np.arange(6), 64, letters_at_once), expected)
+
+
+def test_thousands_of_different_letters_and_hundreds_of_texts_do_not_overflow():
+    texts = ["".join(map(chr, range(start, start + 9))) for start in range(0x4E00, 0x4E00 + 2700, 9)]
+    expected = [bundle_by_definition(text, 64) for text in texts]
+    assert np.array_equal(bundle(pa.array(texts), np.arange(300), 64), expected)
+
+
+def test_counts_beyond_single_precision_stay_exact():
+    repeats = (1 << 24) + 1
+    ends, inner = bundle_by_definition("aa", 64), bundle_by_definition("aaa", 64) - bundle_by_definition("aa", 64)
+    assert np.array_equal(bundle(pa.array(["a" * (repeats + 2)]), np.arange(1), 64), [ends + repeats * inner])
+
+
 def test_held_out_documents_get_their_language(spark, medium_dir):
     predicted = by_key(queries.language_predictions(spark, medium_dir), "doc_id")
     labels = {doc_id: lang for doc_id, _, lang, *_ in read_rows(medium_dir)}
