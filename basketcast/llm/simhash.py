@@ -1,5 +1,7 @@
 """SimHash near-dedup: fingerprint every text, link close fingerprints, and group what the links connect."""
 
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import repeat
 
@@ -17,6 +19,8 @@ from basketcast.llm.skew import salted_join
 from basketcast.sources.scratch import materialize, materialize_result
 
 _HASH_SEED = 42
+# 256 KiB of text, and the rest of the word in which they end.
+_STRETCH = re.compile(rb".{1,262144}\S*", re.DOTALL)
 
 
 def simhash(text: Column | str, shingle_words: int = 4) -> Column:
@@ -29,11 +33,12 @@ def simhash(text: Column | str, shingle_words: int = 4) -> Column:
         raise ValueError("shingle_words should be 1 or more")
 
     def fingerprint(text: bytes) -> bytes:
-        words = text.lower().split()
-        shingles = map(b" ".join, zip(*(words[place:] for place in range(min(shingle_words, len(words))))))
-        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_HASH_SEED)), np.uint64)
-        votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-        return np.packbits(votes > len(hashes) // 2).tobytes()
+        votes, n_shingles = np.zeros(64, np.int64), 0
+        for shingles in _shingle_stretches(text, shingle_words):
+            hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(_HASH_SEED)), np.uint64)
+            votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+            n_shingles += len(hashes)
+        return np.packbits(votes > n_shingles // 2).tobytes()
 
     def fingerprints(texts: pa.StringArray) -> pa.Int64Array:
         return pa.array(np.frombuffer(b"".join(map(fingerprint, texts.cast(pa.binary()).to_pylist())), np.int64))
@@ -79,6 +84,18 @@ def drop_near_duplicates(
     return unrepeated.join(materialize_result(leader_keys), "key").select("row.*")
 
 
+def _shingle_stretches(text: bytes, shingle_words: int) -> Iterator[Iterable[Sequence[bytes]]]:
+    """All shingles of a text, a stretch at a time, so that a very long text is never held as a list of words."""
+    words, n_words = [], 0
+    for stretch in _STRETCH.finditer(text):
+        following = stretch[0].lower().split()
+        words = words[max(len(words) - shingle_words + 1, 0) :] + following
+        n_words += len(following)
+        yield zip(*(words[place:] for place in range(shingle_words)))
+    if 0 < n_words < shingle_words:
+        yield [words]
+
+
 def _fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
     return documents.select(document_key(), simhash("text", shingle_words).alias("fingerprint"))
 
