@@ -208,10 +208,8 @@ class AttentionModel:
 
 
 def _power_of_two(values: np.ndarray) -> np.ndarray:
-    """Works in place. Clipping is rarely needed, and costs several times as much as finding that out."""
-    if values.min() < -_LARGEST_EXPONENT or values.max() > _LARGEST_EXPONENT:
-        values.clip(-_LARGEST_EXPONENT, _LARGEST_EXPONENT, out=values)
-    return np.exp2(values, out=values)
+    """Works in place. Once trained, a model passes the bound somewhere in most batches, so testing first is waste."""
+    return np.exp2(values.clip(-_LARGEST_EXPONENT, _LARGEST_EXPONENT, out=values), out=values)
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
