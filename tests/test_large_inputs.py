@@ -1,21 +1,24 @@
 """What keeps memory, shuffles and stored tables in proportion as the input grows."""
 
 import re
+import threading
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from basketcast.cli import jobs
+from basketcast.models import reorder_model
 from basketcast.operators import candidates, groups
 from basketcast.plans import features_b
 from basketcast.plans.runs import LINE_BYTES_SETTING
-from basketcast.session import shuffle_partitions
+from basketcast.session import run_together, shuffle_partitions
 from basketcast.sources.inputs import Inputs
 from tests.comparing import assert_same_rows, final_plan
 
 SIZED_JOBS = [
     "basket_backtest_run",
+    "blended_model_basket_run",
 ]
 
 
@@ -74,3 +77,9 @@ def test_labels_found_by_user_are_those_found_by_order(spark, odd_dir, monkeypat
 def test_a_large_lookup_table_is_not_broadcast(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": 1})
     assert "Broadcast" not in final_plan(spark.range(5).join(groups.broadcast_if_small(spark.range(250_001)), "id"))
+
+
+def test_only_small_fits_run_side_by_side(spark):
+    large = spark.range(spark.sparkContext.defaultParallelism * 1_000_000)
+    assert reorder_model.fits_at_once(large) == 1 < reorder_model.fits_at_once(spark.range(1000))
+    assert len(set(run_together(spark, *[threading.get_ident] * 5, at_once=1))) == 1
