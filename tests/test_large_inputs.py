@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from basketcast.cli import jobs
-from basketcast.models import reorder_model
+from basketcast.models import reorder_model, validation
+from basketcast.models.presets import Boosting
 from basketcast.operators import candidates, groups
 from basketcast.plans import features_b
 from basketcast.plans.runs import LINE_BYTES_SETTING
@@ -19,6 +20,7 @@ from tests.comparing import assert_same_rows, final_plan
 SIZED_JOBS = [
     "basket_backtest_run",
     "blended_model_basket_run",
+    "cross_validation",
 ]
 
 
@@ -83,3 +85,17 @@ def test_only_small_fits_run_side_by_side(spark):
     large = spark.range(spark.sparkContext.defaultParallelism * 1_000_000)
     assert reorder_model.fits_at_once(large) == 1 < reorder_model.fits_at_once(spark.range(1000))
     assert len(set(run_together(spark, *[threading.get_ident] * 5, at_once=1))) == 1
+
+
+def test_large_folds_are_fitted_one_after_another(spark, monkeypatch):
+    threads = set()
+
+    def note_thread(rows):
+        threads.add(threading.get_ident())
+        raise InterruptedError
+
+    monkeypatch.setattr(reorder_model, "_CACHED_ROWS_PER_CORE", 1)
+    monkeypatch.setattr(validation.CategoryEncoding, "fit", note_thread)
+    with pytest.raises(InterruptedError):
+        validation.cross_validate(spark.range(1000).toDF("user_id"), Boosting(rounds=1, rate=1, depth=1))
+    assert len(threads) == 1
