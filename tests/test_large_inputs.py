@@ -10,7 +10,7 @@ import pytest
 from basketcast.cli import jobs
 from basketcast.models import reorder_model, validation
 from basketcast.models.presets import Boosting
-from basketcast.operators import candidates, groups
+from basketcast.operators import candidates, dense, groups, matrices
 from basketcast.plans import features_b
 from basketcast.plans.runs import LINE_BYTES_SETTING
 from basketcast.session import run_together, shuffle_partitions
@@ -21,6 +21,7 @@ SIZED_JOBS = [
     "basket_backtest_run",
     "blended_model_basket_run",
     "cross_validation",
+    "vector_model_scores",
 ]
 
 
@@ -99,3 +100,17 @@ def test_large_folds_are_fitted_one_after_another(spark, monkeypatch):
     with pytest.raises(InterruptedError):
         validation.cross_validate(spark.range(1000).toDF("user_id"), Boosting(rounds=1, rate=1, depth=1))
     assert len(threads) == 1
+
+
+def test_the_rows_of_matrix_a_are_never_shuffled(spark, small_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": 1, "spark.sql.debug.maxToStringFields": 200})
+    inputs = Inputs(spark, small_dir)
+    matrix = matrices.feature_matrix_a(inputs.orders, inputs.prior_lines, inputs.train_lines, inputs.products)
+    assert not shuffles_above(final_plan(matrix), "up_orders")
+
+
+def test_many_small_partitions_are_fitted_in_one_task_per_core(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    rows = dense.pack(spark.range(0, 1000, numPartitions=5 * cores).selectExpr("id", "id % 2 AS label"), ["id"])
+    monkeypatch.setattr(reorder_model.GBTClassifier, "fit", lambda learner, rows: rows.rdd.getNumPartitions())
+    assert reorder_model.ReorderModel.fit(rows, Boosting(rounds=1, rate=1, depth=1)).trees == cores
