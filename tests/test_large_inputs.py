@@ -11,7 +11,7 @@ from basketcast.cli import jobs
 from basketcast.models import reorder_model, validation
 from basketcast.models.presets import Boosting
 from basketcast.operators import candidates, dense, groups, matrices
-from basketcast.plans import features_b
+from basketcast.plans import features_a, features_b
 from basketcast.plans.runs import LINE_BYTES_SETTING
 from basketcast.session import run_together, shuffle_partitions
 from basketcast.sources.inputs import Inputs
@@ -22,6 +22,7 @@ SIZED_JOBS = [
     "blended_model_basket_run",
     "cross_validation",
     "vector_model_scores",
+    "missing_value_encoding",
 ]
 
 
@@ -114,3 +115,11 @@ def test_many_small_partitions_are_fitted_in_one_task_per_core(spark, monkeypatc
     rows = dense.pack(spark.range(0, 1000, numPartitions=5 * cores).selectExpr("id", "id % 2 AS label"), ["id"])
     monkeypatch.setattr(reorder_model.GBTClassifier, "fit", lambda learner, rows: rows.rdd.getNumPartitions())
     assert reorder_model.ReorderModel.fit(rows, Boosting(rounds=1, rate=1, depth=1)).trees == cores
+
+
+def test_encoded_rows_get_their_vectors_in_place_and_come_in_product_runs(spark, odd_dir, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": 1, "spark.sql.files.openCostInBytes": "128m"})
+    rows = features_a.missing_value_encoding(spark, odd_dir)
+    assert "hashpartitioning" not in final_plan(rows)
+    rows.write.parquet(str(tmp_path / "rows"))
+    assert_stored_in_product_runs(tmp_path / "rows")
