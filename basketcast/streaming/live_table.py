@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from basketcast.session import SESSION_SETTINGS, STATE_STORE_SETTING, temporary_settings
 from basketcast.sources.keyed_table import KeyedTable
 from basketcast.sources.scratch import materialize, short_lived_scratch
 from basketcast.sources.workspace import Workspace
@@ -87,7 +88,10 @@ def upsert_changes(
     def read() -> DataFrame:
         return table.read() if table.batches() else finish(spark.createDataFrame([], aggregate.schema), "empty")
 
-    query = resumable(aggregate, output, name, interval).outputMode("update").foreachBatch(store).start()
+    # Spark's default store holds all state on the heap. A stream keeps the store that it was first started with.
+    state_store = spark.conf.get(STATE_STORE_SETTING, SESSION_SETTINGS[STATE_STORE_SETTING])
+    with temporary_settings(spark, {STATE_STORE_SETTING: state_store}):
+        query = resumable(aggregate, output, name, interval).outputMode("update").foreachBatch(store).start()
     return LiveTable([query], read)
 
 

@@ -12,6 +12,7 @@ from basketcast.operators.groups import DEFAULT_GROUP_LIMIT, GROUP_LIMIT_SETTING
 from basketcast.operators.history import with_catalog
 from basketcast.plans import embeddings, features_b, streams
 from basketcast.plans.sql import expand, expected_sql
+from basketcast.session import STATE_STORE_SETTING
 from basketcast.sources import schemas
 from basketcast.sources.deliveries import LINE_FILES
 from basketcast.sources.inputs import Inputs
@@ -146,6 +147,17 @@ def test_pair_state(spark, odd_dir, landing_dir, land, output, crash_after, span
     assert_same_rows(spark.read.parquet(output.path("unknown_order_lines")), unknown)
 
 
+def test_pair_state_stays_off_the_heap_in_a_plain_session(spark, odd_dir, landing_dir, land, output, configure):
+    configure({STATE_STORE_SETTING: spark.conf.get(STATE_STORE_SETTING)})
+    spark.conf.unset(STATE_STORE_SETTING)
+    land("prior_lines", "lines", 0)
+    lines = arrivals(spark, schemas.LINES).parquet(f"{landing_dir}/lines")
+    live = statistics.maintain_pair_state(lines, Inputs(spark, odd_dir).orders, output)
+    live.wait()
+    assert "rocksdbPutCount" in live.queries[0].lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.get(STATE_STORE_SETTING, None) is None
+
+
 def test_no_batch_shuffles_the_fixed_orders(spark, odd_dir, landing_dir, land, output, configure, capsys):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     land("prior_lines", "lines", 0)
