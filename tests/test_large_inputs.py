@@ -29,6 +29,7 @@ SIZED_JOBS = [
     "feature_matrix_a",
     "saved_model_scoring",
     "threshold_basket_run",
+    "learning_curve",
 ]
 
 
