@@ -30,6 +30,7 @@ SIZED_JOBS = [
     "saved_model_scoring",
     "threshold_basket_run",
     "learning_curve",
+    "dense_model_input",
 ]
 
 
@@ -130,3 +131,9 @@ def test_encoded_rows_get_their_vectors_in_place_and_come_in_product_runs(spark,
     assert "hashpartitioning" not in final_plan(rows)
     rows.write.parquet(str(tmp_path / "rows"))
     assert_stored_in_product_runs(tmp_path / "rows")
+
+
+@pytest.mark.parametrize("job", ["dense_model_input"])
+def test_rows_with_vectors_are_stored_in_product_runs(spark, odd_dir, output, job):
+    jobs()[job](spark, odd_dir, output.root)
+    assert_stored_in_product_runs(output.path(job))
