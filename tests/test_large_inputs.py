@@ -32,6 +32,7 @@ SIZED_JOBS = [
     "learning_curve",
     "dense_model_input",
     "reorder_model_scores",
+    "feature_matrix_b",
 ]
 
 
@@ -134,7 +135,7 @@ def test_encoded_rows_get_their_vectors_in_place_and_come_in_product_runs(spark,
     assert_stored_in_product_runs(tmp_path / "rows")
 
 
-@pytest.mark.parametrize("job", ["dense_model_input"])
+@pytest.mark.parametrize("job", ["dense_model_input", "feature_matrix_b"])
 def test_rows_with_vectors_are_stored_in_product_runs(spark, odd_dir, output, job):
     jobs()[job](spark, odd_dir, output.root)
     assert_stored_in_product_runs(output.path(job))
