@@ -35,6 +35,7 @@ SIZED_JOBS = [
     "feature_matrix_b",
     "feature_build_run",
     "sample_context_pairs",
+    "pair_features",
 ]
 
 
