@@ -106,7 +106,8 @@ def recompute_groups(
     """Keep the `KeyedTable` `name` equal to a batch operator, `compute`, which makes at most one row per `key`.
 
     This is for results that need all rows of a group. Those are kept as plain rows in `<name>_input`, not
-    as streaming state, and each batch runs the groups that it touched through the operator again.
+    as streaming state, and each batch runs the groups that it touched through the operator again. An operator
+    that reads its rows more than once should store them first.
     """
     spark = output.spark
     received, table = KeyedTable(spark, output.path(f"{name}_input"), []), KeyedTable(spark, output.path(name), [key])
@@ -115,7 +116,7 @@ def recompute_groups(
     def store(rows: DataFrame, number: int) -> None:
         received.upsert(rows, f"batch{number}")
         touched = materialize(rows.select(key).distinct())
-        table.upsert(compute(materialize(received.lookup(touched, [key]))), f"batch{number}")
+        table.upsert(compute(received.lookup(touched, [key])), f"batch{number}")
 
     def read() -> DataFrame:
         return table.read() if table.batches() else compute(spark.createDataFrame([], stream.schema))
