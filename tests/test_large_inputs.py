@@ -36,6 +36,7 @@ SIZED_JOBS = [
     "feature_build_run",
     "sample_context_pairs",
     "pair_features",
+    "user_category_products",
 ]
 
 
