@@ -37,6 +37,7 @@ SIZED_JOBS = [
     "sample_context_pairs",
     "pair_features",
     "user_category_products",
+    "user_features",
 ]
 
 
