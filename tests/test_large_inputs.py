@@ -38,6 +38,7 @@ SIZED_JOBS = [
     "pair_features",
     "user_category_products",
     "user_features",
+    "user_history_stats",
 ]
 
 
@@ -148,7 +149,7 @@ def test_rows_with_vectors_are_stored_in_product_runs(spark, odd_dir, output, jo
 
 @pytest.mark.parametrize(
     "job",
-    ["sample_context_pairs"],
+    ["sample_context_pairs", "user_history_stats"],
 )
 def test_results_are_computed_while_their_tasks_are_sized(spark, odd_dir, large_lines, job):
     result = jobs()[job](spark, odd_dir)
