@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from basketcast.operators import candidates, intervals, products
+from basketcast.plans.runs import sized_to_input
 from basketcast.sources.inputs import Inputs
+from basketcast.sources.scratch import materialize
 
 
 def candidate_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -12,12 +14,12 @@ def candidate_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     return candidates.candidate_coverage(inputs.orders, inputs.prior_lines, inputs.train_lines)
 
 
+@sized_to_input
 def category_reorder_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Report the sales, reorder rate, buyers and best seller of every aisle and department."""
     inputs = Inputs(spark, input_dir)
-    return products.category_report(
-        inputs.orders, inputs.prior_lines, inputs.products, inputs.aisles, inputs.departments
-    )
+    tables = (inputs.orders, inputs.prior_lines, inputs.products, inputs.aisles, inputs.departments)
+    return materialize(products.category_report(*tables))
 
 
 def approx_buyer_counts(spark: SparkSession, input_dir: str) -> DataFrame:
