@@ -40,6 +40,7 @@ SIZED_JOBS = [
     "user_features",
     "user_history_stats",
     "category_reorder_report",
+    "candidate_chunks",
 ]
 
 
