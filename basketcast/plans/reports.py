@@ -8,10 +8,11 @@ from basketcast.sources.inputs import Inputs
 from basketcast.sources.scratch import materialize
 
 
+@sized_to_input
 def candidate_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show, by length of history, what share of a labelled order any reorder model could predict at best."""
     inputs = Inputs(spark, input_dir)
-    return candidates.candidate_coverage(inputs.orders, inputs.prior_lines, inputs.train_lines)
+    return materialize(candidates.candidate_coverage(inputs.orders, inputs.prior_lines, inputs.train_lines))
 
 
 @sized_to_input

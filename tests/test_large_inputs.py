@@ -41,6 +41,7 @@ SIZED_JOBS = [
     "user_history_stats",
     "category_reorder_report",
     "candidate_chunks",
+    "candidate_coverage",
 ]
 
 
@@ -151,7 +152,7 @@ def test_rows_with_vectors_are_stored_in_product_runs(spark, odd_dir, output, jo
 
 @pytest.mark.parametrize(
     "job",
-    ["sample_context_pairs", "user_history_stats", "category_reorder_report"],
+    ["sample_context_pairs", "user_history_stats", "category_reorder_report", "candidate_coverage"],
 )
 def test_results_are_computed_while_their_tasks_are_sized(spark, odd_dir, large_lines, job):
     result = jobs()[job](spark, odd_dir)
