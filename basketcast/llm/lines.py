@@ -57,6 +57,9 @@ def remove_boilerplate(
     a widespread line stays once, at its first place in the smallest `doc_id`, so that a much-copied
     article does not vanish from the corpus.
 
+    A Bloom filter picks the documents that may lose a line. Only those are shuffled, for an exact join
+    with the positions to remove; the others stay where they are read.
+
     A null text stays null and has no lines; a text that loses every line becomes empty. A null site
     counts as no site, but its texts are cleaned too. Null ids come after all others. Every input row
     gives one result row, and repeated rows give equal ones. Texts of any length are read whole.
@@ -72,7 +75,12 @@ def remove_boilerplate(
             found = found.where((F.col("key") != F.col("first.key")) | (F.col("position") != F.col("first.position")))
         return found.groupBy("key").agg(F.collect_set("position").alias("removed"))
 
-    marked = keyed(documents).join(materialize_result(positions_to_remove), "key", "left")
+    removals = materialize_result(positions_to_remove)
+    key_hash = F.xxhash64("key")
+    probed = BlockedBloomFilter.build(removals, key_hash).probe(keyed(documents), key_hash)
+    # A hash join streams the texts past the positions. A merge join would sort them, and spill them if tasks are large.
+    suspects = probed.where("possible").join(removals.hint("shuffle_hash"), "key", "left")
+    marked = suspects.unionByName(probed.where("NOT possible"), allowMissingColumns=True)
     lines, removed = F.col("lines"), F.col("removed")
     staying = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), removed)
     cleaned = F.array_join(F.transform(staying, lambda position: lines[position]), "\n")

@@ -51,6 +51,19 @@ def final_plan(rows: DataFrame) -> str:
     return text.getvalue().split("== Initial Plan ==")[0]
 
 
+def shuffled_bytes(rows: DataFrame) -> int:
+    """The size, before compression, of all that Spark shuffled while it computed `rows`."""
+
+    def up_to(step) -> int:
+        if step.nodeName().endswith("QueryStage"):
+            return up_to(step.plan())
+        own = step.metrics().apply("dataSize").value() if step.nodeName() == "Exchange" else 0
+        return own + sum(up_to(step.children().apply(place)) for place in range(step.children().size()))
+
+    rows.collect()
+    return up_to(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def pairwise_auc(labels: Sequence[int], predictions: Sequence[float]) -> float:
     """The area under the ROC curve, by comparing every positive with every negative."""
     labels, predictions = np.asarray(labels), np.asarray(predictions)

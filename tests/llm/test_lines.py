@@ -1,11 +1,14 @@
 """Line dedup against DuckDB and by hand."""
 
+from functools import partial
+
 from basketcast.llm import queries
+from basketcast.llm.bloom import BlockedBloomFilter
 from basketcast.llm.expected_sql import TEXTS_WITHOUT_BOILERPLATE
 from basketcast.llm.lines import remove_boilerplate
 from basketcast.operators.groups import GROUP_LIMIT_SETTING
-from tests.comparing import assert_same_rows, run_sql
-from tests.llm.corpus import frame, odd_documents, unordered
+from tests.comparing import assert_same_rows, run_sql, shuffled_bytes
+from tests.llm.corpus import frame, odd_documents, prose, unordered
 
 ROWS = [
     (1, "own\nmenu\n\nfooter\n menu\r", None, "a"),
@@ -46,3 +49,20 @@ def test_coarse_sketches_still_give_the_exact_threshold(spark):
     rows = [(site, "\n".join(f"on {n}" for n in spreads if site < n), None, f"site {site}") for site in range(1500)]
     cleaned = remove_boilerplate(frame(spark, rows), min_sites=400, sketch_bits=8)
     assert cleaned.where("row.doc_id = 0").first().text == "\n".join(f"on {n}" for n in spreads if n < 400)
+
+
+def test_texts_that_lose_no_line_are_not_shuffled(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    texts = [prose(number, 500) for number in range(200)]
+    rows = [(n, f"menu\n{text}" if n < 10 else text, None, f"site {n}") for n, text in enumerate(texts)]
+    cleaned = remove_boilerplate(frame(spark, rows)).select("row.doc_id", "text")
+    assert 0 < shuffled_bytes(cleaned) < sum(map(len, texts)) / 10
+    assert unordered(cleaned) == unordered(enumerate(texts))
+
+
+def test_false_hits_of_the_filter_change_no_text(spark, monkeypatch):
+    monkeypatch.setattr(BlockedBloomFilter, "build", partial(BlockedBloomFilter.build, max_address_bits=0))
+    rows = [(n, f"own {n}" + "\nmenu" * (n % 2), None, f"site {n}") for n in range(2000)]
+    cleaned = remove_boilerplate(frame(spark, [*rows, (None, None)]))
+    expected = [*((n, f"own {n}", 1 + n % 2, n % 2) for n in range(2000)), (None, None, 0, 0)]
+    assert unordered(cleaned.select("row.doc_id", "text", "n_lines", "n_removed")) == unordered(expected)
