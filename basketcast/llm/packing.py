@@ -59,7 +59,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, shard_pieces
 
     Pieces are dealt at random into shards of about `shard_pieces`, so no source or document makes a shard
     hot, and each has the corpus's mix of lengths. In each shard, sequences that provably dominate their
-    alternatives are fixed, and best fit places the rest. Only lengths reach the packing tasks.
+    alternatives are fixed, and best fit places the rest. Only lengths reach the packing tasks. A piece
+    that fills a sequence by itself needs no packing, and is never shuffled.
 
     Every row is placed once, repeated ones too, and keeps its columns; older `sequence_id` and `offset`
     columns are replaced. A `length` that is null or not from 1 to `capacity` is an error.
@@ -84,9 +85,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, shard_pieces
         return pa.table(placed)
 
     shard = F.pmod(F.xxhash64("slot"), F.lit(max(math.ceil(n_pieces / shard_pieces), 1)))
-    shards = lengths.withColumn("shard", shard).groupBy("shard")
+    shards = lengths.where(F.col("length") < capacity).withColumn("shard", shard).groupBy("shard")
     places = shards.applyInArrow(place, "slot bigint, sequence_id bigint, offset bigint")
-    return stored.join(places.hint("shuffle_hash"), "slot").select("row.*", "sequence_id", "offset")
+    is_full = F.col("row.length") == capacity
+    alone = stored.where(is_full).withColumns({"sequence_id": F.col("slot"), "offset": F.lit(0).cast("long")})
+    packed = stored.where(~is_full).join(places.hint("shuffle_hash"), "slot")
+    return packed.unionByName(alone).select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
